@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,3 +72,15 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Workers then need only PySpark, pandas and pyarrow installed, not this
+    library, which keeps jobs runnable with a plain ``spark-submit --py-files``
+    or none at all.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
