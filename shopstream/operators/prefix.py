@@ -45,7 +45,8 @@ def bucketed_running(df: DataFrame, keys: list[str], bucket: Column, order: list
         pc, pl = F.col(f"_pc_{n}"), F.col(f"_pl_{n}")
         if how == "sum":
             zero = F.lit(0).cast(d.schema[f"_pv_{n}"].dataType)
-            combined = F.coalesce(pc, zero) + F.coalesce(pl, zero)
+            combined = F.when(pc.isNull() & pl.isNull(), F.lit(None)).otherwise(
+                F.coalesce(pc, zero) + F.coalesce(pl, zero))
         else:
             combined = F.greatest(pc, pl)
         out = out.withColumn(n, combined)

@@ -43,9 +43,11 @@ def run_cart_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ordered = F.array_sort("_events")
-        total = F.aggregate(ordered, F.lit(0).cast(MONEY), lambda acc, e: acc + F.when(
-            e["changeType"] == "ADDED", e["price"].cast(MONEY)).when(
-            e["changeType"] == "REMOVED", -e["price"].cast(MONEY)).otherwise(F.lit(0).cast(MONEY)))
+        signed = F.transform(ordered, lambda e: F.when(e["changeType"] == "ADDED", e["price"].cast(MONEY)).when(
+            e["changeType"] == "REMOVED", -e["price"].cast(MONEY)))
+        known = F.filter(signed, lambda x: x.isNotNull())
+        # Same as SQL SUM: null prices are skipped, and a cart without any known price totals null.
+        total = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast(MONEY), lambda acc, x: acc + x))
         items = F.transform(ordered, lambda e: F.struct(*[e[c].alias(c) for c in CART_ITEM_FIELDS]))
         write_batch(batch.select("cartID", total.cast("double").alias("cartPrice"), items.alias("CartItems")),
                     out_dir, batch_id)
