@@ -14,8 +14,9 @@ def parse_iso_timestamp(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_TIMESTAMP, i)
 
-    fraction = F.substring(F.concat(F.regexp_extract(text, ISO_TIMESTAMP, 7), F.lit(".000000")), 1, 7)
-    seconds = F.concat(part(6), fraction).cast("decimal(16,6)")
+    digits = F.regexp_replace(part(7), r"^\.", "")
+    micros = F.rpad(F.substring(digits, 1, 6), 6, "0")
+    seconds = F.concat(part(6), F.lit("."), micros).cast("decimal(16,6)")
     zone = part(8)
     zone = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
     made = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
