@@ -111,11 +111,17 @@ def user_click_profile(spark: SparkSession, base: str, gap_seconds: float = SESS
         "userId", "clicks", "sessions", "products", "known_ip_clicks", "first_ts", "last_ts")
 
 
-def approx_distinct_users_hourly(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per UTC hour (relative std. error ``rsd``)."""
+def approx_distinct_users_hourly(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct users per UTC hour from a HyperLogLog sketch (DataSketches, 2^lg_config_k buckets).
+
+    The sketch keeps exact coupons while a group is small and switches to a
+    fixed-size register array as it grows (relative error about 0.8% at the
+    default size), so hourly sketches stay a few KB per group on any volume.
+    Sketches of hours can be unioned into days without re-reading clicks.
+    """
     c = clicks(spark, base, ["userId", "record_ts"])
     return (c.groupBy(utc_hour(F.col("record_ts")).alias("hour"))
-            .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("approx_users"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_config_k)).cast("double").alias("approx_users"),
                  F.count(F.lit(1)).alias("clicks")))
 
 
