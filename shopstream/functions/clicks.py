@@ -56,10 +56,12 @@ def with_decoded_click(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     text = F.col(payload).cast("string")
     trimmed = F.trim(text)
-    out = df.withColumn(_TEXT, text).withColumn(
-        _V,
-        F.when(F.expr(f"is_valid_utf8({_TEXT})") & trimmed.startswith("{") & trimmed.endswith("}"),
-               F.expr(f"try_parse_json({_TEXT})")))
+    parsed = F.when(F.expr(f"is_valid_utf8({_TEXT})") & trimmed.startswith("{") & trimmed.endswith("}"),
+                    F.expr(f"try_parse_json({_TEXT})"))
+    # The variant comes out of a one-element explode so that filters on the
+    # decoded fields stay above it: a filter pushed below a projection would
+    # repeat the whole parse inside its condition.
+    out = df.withColumn(_TEXT, text).withColumn(_V, F.explode(F.array(parsed)))
 
     checks: list[tuple[Column, str]] = [
         (F.col(payload).isNull(), "null payload"),

@@ -22,15 +22,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record.
-
-    Copies are identical, so filters and projections can run before this step
-    (callers do so to shrink the shuffle). Spark plans it as a hash aggregate
-    with a map-side partial step, so copies landing in the same input split are
-    removed before the exchange; the exchange on the record id spreads evenly
-    because no id has more than a handful of copies.
+    """One row per record of ``df``, which must keep the record id columns.
+
+    Copies of a record are equal in every column, so filters and projections
+    can run before this step (callers do so to shrink the shuffle), and a
+    distinct over the whole row removes exactly the copies. Spark plans it as
+    a hash aggregate with a map-side partial step, so copies in the same input
+    split go before the exchange; the exchange spreads evenly because no
+    record has more than a handful of copies.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
