@@ -9,7 +9,7 @@ from shopstream.functions.clicks import with_decoded_click
 from shopstream.operators import carts, orders
 from shopstream.operators.tables import current_rows
 from shopstream.schemas import CLICK_FIELDS, USER_FIELDS
-from shopstream.sources.topics import distinct_records, read_table
+from shopstream.sources.topics import distinct_records, read_table, spread_narrow_scan
 
 
 def clicks(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def clicks(spark: SparkSession, base: str, columns: list[str] | None = None) ->
     for c in ("topic_partition", "record_offset"):
         if c not in wanted:
             wanted = [*wanted, c]
-    decoded = with_decoded_click(read_table(spark, base, "click_records"))
+    decoded = with_decoded_click(spread_narrow_scan(read_table(spark, base, "click_records")))
     return distinct_records(decoded.where("decoded").select(*wanted))
 
 

@@ -9,7 +9,7 @@ from shopstream.functions.clicks import with_decoded_click
 from shopstream.operators.routing import ADMIN_USER, route_clicks
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import join_path
-from shopstream.sources.topics import stream_table
+from shopstream.sources.topics import spread_narrow_scan, stream_table
 from shopstream.streaming.common import foreach_batch, read_batches, run_available, write_batch
 
 RECORD_COLS = ["topic_partition", "record_offset", "record_ts", "record_key", "payload"]
@@ -37,7 +37,7 @@ def new_records(batch: DataFrame, batch_id: int, progress: str) -> DataFrame:
     """
     spark = batch.sparkSession
     marks = _high_water_marks(spark, progress, batch_id)
-    fresh = (batch.dropDuplicates(["topic_partition", "record_offset"])
+    fresh = (spread_narrow_scan(batch).distinct()
              .join(F.broadcast(marks), "topic_partition", "left")
              .where(F.col("max_offset").isNull() | (F.col("record_offset") > F.col("max_offset")))
              .drop("max_offset"))
