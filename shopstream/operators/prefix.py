@@ -31,13 +31,16 @@ def bucketed_running(df: DataFrame, keys: list[str], bucket: Column, order: list
     for name, value in values.items():
         d = d.withColumn(f"_pv_{name}", value)
 
-    totals = d.groupBy(*keys, "_pb").agg(*[agg(f"_pv_{n}").alias(f"_pt_{n}") for n in values])
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "_pb", *[agg(f"_pt_{n}").over(earlier_buckets).alias(f"_pc_{n}") for n in values])
-
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, "_pb").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = d.select("*", *[agg(f"_pv_{n}").over(local_w).alias(f"_pl_{n}") for n in values])
+
+    # Bucket totals come from the windowed rows, which are already partitioned
+    # by (key, bucket): the input is computed once and only the small carry
+    # table moves again.
+    totals = local.groupBy(*keys, "_pb").agg(*[agg(f"_pv_{n}").alias(f"_pt_{n}") for n in values])
+    earlier_buckets = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_pb", *[agg(f"_pt_{n}").over(earlier_buckets).alias(f"_pc_{n}") for n in values])
     joined = local.join(carry, [*keys, "_pb"], "left")
 
     out = joined
