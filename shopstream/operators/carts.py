@@ -45,9 +45,11 @@ def price_events(cart_events: DataFrame, catalog: DataFrame, how: str = "left")
     ``how="left"`` keeps events of unknown articles (article columns null);
     ``how="inner"`` keeps only priced events. ``cartID`` is taken from the record key.
     """
-    events = distinct_records(cart_events.select(
-        "topic_partition", "record_offset", "record_ts", F.col("record_key").alias("cartID"),
-        "articleID", "changeType"))
+    # The key columns are never null in a cart topic; saying so up front gives every consumer of
+    # these rows the same plan, so Spark can reuse one scan and exchange for all of them.
+    events = distinct_records(cart_events.where(F.col("record_key").isNotNull() & F.col("articleID").isNotNull())
+                              .select("topic_partition", "record_offset", "record_ts",
+                                      F.col("record_key").alias("cartID"), "articleID", "changeType"))
     lookup = broadcast_if_bounded(catalog.select(
         F.col("record_key").alias("_article_key"), "name", "category", "price", "description"))
     joined = events.join(lookup, events["articleID"] == lookup["_article_key"], how)

@@ -15,21 +15,30 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.session import ensure_checkpoint_dir
+
 
 def bucketed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[Column | str],
                      values: Mapping[str, Column], how: str = "sum",
-                     inclusive: bool = True) -> DataFrame:
+                     inclusive: bool = True, materialize: bool = True) -> DataFrame:
     """Add one running column per entry of ``values``.
 
     ``bucket`` must be non-decreasing along ``order`` within a key. ``how`` is
     ``"sum"`` or ``"max"``. With ``inclusive`` the current row counts; without
     it only earlier rows count (null when there are none for ``"max"``, 0 for
     ``"sum"``).
+
+    The input feeds two branches (the local windows and the per-bucket
+    totals) that Spark would otherwise compute twice; with ``materialize``
+    it is written once to the shared checkpoint folder and read by both.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     d = df.withColumn("_pb", bucket)
     for name, value in values.items():
         d = d.withColumn(f"_pv_{name}", value)
+    if materialize:
+        ensure_checkpoint_dir(d.sparkSession)
+        d = d.checkpoint()
 
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, "_pb").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
