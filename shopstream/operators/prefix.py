@@ -64,3 +64,33 @@ def bucketed_running(df: DataFrame, keys: list[str], bucket: Column, order: list
         out = out.withColumn(n, combined)
     helper = ["_pb"] + [f"_{p}_{n}" for n in values for p in ("pv", "pc", "pl")]
     return out.drop(*helper)
+
+
+def bucketed_neighbour(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
+                       values: list[str], out: str, direction: str = "next",
+                       materialize: bool = True) -> DataFrame:
+    """Add ``out``: a struct of ``values`` from the next (or previous) row of the key in ``order``.
+
+    Inside each bucket a ``lead``/``lag`` window finds the neighbour; the row
+    at the edge of a bucket takes the first (or last) row of the nearest
+    non-empty bucket after (or before) it, found by a window over one summary
+    row per bucket. ``bucket`` must be non-decreasing along ``order``; ``out``
+    is null when the key has no such row.
+    """
+    d = df.withColumn("_nb", bucket)
+    if materialize:
+        ensure_checkpoint_dir(d.sparkSession)
+        d = d.checkpoint()
+    row = F.struct(*[F.col(c).alias(c) for c in values])
+    sort = F.struct(*[F.col(c).alias(c) for c in order])
+    in_bucket = Window.partitionBy(*keys, "_nb").orderBy(*order)
+    step = F.lead(row).over(in_bucket) if direction == "next" else F.lag(row).over(in_bucket)
+    local = d.withColumn("_local", step)
+
+    pick = F.min_by if direction == "next" else F.max_by
+    edges = local.groupBy(*keys, "_nb").agg(pick(row, sort).alias("_edge"))
+    across = Window.partitionBy(*keys).orderBy("_nb")
+    neighbour_edge = F.lead("_edge").over(across) if direction == "next" else F.lag("_edge").over(across)
+    carry = edges.select(*keys, "_nb", neighbour_edge.alias("_carry"))
+    joined = local.join(carry, [*keys, "_nb"], "left")
+    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_nb", "_local", "_carry")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,30 +11,41 @@ from shopstream.operators.routing import ADMIN_USER, route_clicks
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import join_path
 from shopstream.sources.topics import spread_narrow_scan, stream_table
-from shopstream.streaming.common import foreach_batch, read_batches, run_available, write_batch
+from shopstream.streaming.common import batch_folder, foreach_batch, read_batches, run_available, write_batch
 
 RECORD_COLS = ["topic_partition", "record_offset", "record_ts", "record_key", "payload"]
 
 
+MARKS_SCHEMA = "topic_partition int, max_offset long"
+
+
 def _high_water_marks(spark: SparkSession, progress: str, batch_id: int) -> DataFrame:
-    """Greatest offset per partition written by batches before ``batch_id``."""
-    schema = "topic_partition int, max_offset long, batch_id long"
+    """Greatest delivered offset per partition after batch ``batch_id - 1``.
+
+    Every batch writes the cumulative marks, so only the previous batch's
+    folder is read: one row per topic partition, however old the stream is.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], MARKS_SCHEMA)
     try:
-        marks = read_batches(spark, progress, schema)
-    except Exception:
-        return spark.createDataFrame([], "topic_partition int, max_offset long")
-    return marks.where(F.col("batch_id") < batch_id).groupBy("topic_partition").agg(
-        F.max("max_offset").alias("max_offset"))
+        return spark.read.schema(MARKS_SCHEMA).parquet(batch_folder(progress, batch_id - 1))
+    except AnalysisException:
+        # Fall back to every earlier folder if the previous one is missing.
+        try:
+            marks = read_batches(spark, progress, f"{MARKS_SCHEMA}, batch_id long")
+        except AnalysisException:
+            return spark.createDataFrame([], MARKS_SCHEMA)
+        return marks.where(F.col("batch_id") < batch_id).groupBy("topic_partition").agg(
+            F.max("max_offset").alias("max_offset"))
 
 
-def new_records(batch: DataFrame, batch_id: int, progress: str) -> DataFrame:
-    """Records of ``batch`` not delivered before, and the batch's progress marks written.
+def new_records(batch: DataFrame, batch_id: int, progress: str) -> tuple[DataFrame, DataFrame]:
+    """Records of ``batch`` not delivered before, and the marks of earlier batches.
 
     A topic partition is read in offset order, so a record is new when its
     offset is above the partition's high-water mark of earlier batches; copies
-    inside the batch are removed by record id. The state is one row per topic
-    partition, however long the stream runs. The marks table has one row per
-    partition, so it is broadcast.
+    inside the batch are removed by a distinct over the row. The marks table
+    has one row per topic partition, so it is broadcast.
     """
     spark = batch.sparkSession
     marks = _high_water_marks(spark, progress, batch_id)
@@ -41,12 +53,14 @@ def new_records(batch: DataFrame, batch_id: int, progress: str) -> DataFrame:
              .join(F.broadcast(marks), "topic_partition", "left")
              .where(F.col("max_offset").isNull() | (F.col("record_offset") > F.col("max_offset")))
              .drop("max_offset"))
-    return fresh
+    return fresh, marks
 
 
-def _write_progress(fresh: DataFrame, marks_path: str, batch_id: int) -> None:
-    marks = fresh.groupBy("topic_partition").agg(F.max("record_offset").alias("max_offset"))
-    write_batch(marks, marks_path, batch_id)
+def _write_progress(fresh: DataFrame, marks: DataFrame, marks_path: str, batch_id: int) -> None:
+    """Write the cumulative marks after this batch (earlier marks plus this batch's offsets)."""
+    now = fresh.groupBy("topic_partition").agg(F.max("record_offset").alias("max_offset"))
+    cumulative = marks.unionByName(now).groupBy("topic_partition").agg(F.max("max_offset").alias("max_offset"))
+    write_batch(cumulative.coalesce(1), marks_path, batch_id)
 
 
 def run_click_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -55,9 +69,10 @@ def run_click_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     records_path, marks_path = join_path(out_dir, "records"), join_path(out_dir, "_marks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch.select(*RECORD_COLS), batch_id, marks_path).persist()
+        fresh, marks = new_records(batch.select(*RECORD_COLS), batch_id, marks_path)
+        fresh = fresh.persist()
         write_batch(fresh, records_path, batch_id)
-        _write_progress(fresh, marks_path, batch_id)
+        _write_progress(fresh, marks, marks_path, batch_id)
         fresh.unpersist()
 
     stream = stream_table(spark, source_dir, "click_records", max_files_per_trigger)
@@ -81,14 +96,14 @@ def run_click_routing(spark: SparkSession, source_dir: str, out_dir: str, checkp
     marks_path = join_path(out_dir, "_marks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, batch_id, marks_path)
+        fresh, marks = new_records(batch, batch_id, marks_path)
         routed = route_clicks(fresh, admin_user).persist()
         good = routed.where(F.col("route") != "dead_letter").select(
             "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset")
         write_batch(good, clicks_path, batch_id, ["route"])
         write_batch(routed.where(F.col("route") == "dead_letter").select(
             "record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason"), dead_path, batch_id)
-        _write_progress(routed, marks_path, batch_id)
+        _write_progress(routed, marks, marks_path, batch_id)
         routed.unpersist()
 
     stream = stream_table(spark, source_dir, "click_records", max_files_per_trigger)

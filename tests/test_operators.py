@@ -115,3 +115,37 @@ def test_name_hash_and_feed_times(spark):
     assert row["h"] == "ba7816bf"
     assert row["a"] == row["c"] and row["b"].microsecond == 500000
     assert row["d"] is None and row["e"] is None
+
+
+def test_bucketed_running_and_neighbours_equal_plain_windows(spark):
+    from shopstream.operators.prefix import bucketed_neighbour, bucketed_running
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice("abc"), off, rng.randrange(-5, 9) if off % 7 else None)
+            for off in range(300)]
+    df = spark.createDataFrame(rows, "k string, off long, v long")
+    bucket = F.floor(F.col("off") / 7)
+    running = bucketed_running(df, ["k"], bucket, ["off"], {"s": F.col("v"), "m": F.col("v")}, how="sum")
+    maxed = bucketed_running(df, ["k"], bucket, ["off"], {"m": F.col("v")}, how="max", inclusive=False)
+    nxt = bucketed_neighbour(df, ["k"], bucket, ["off"], ["off", "v"], "n")
+    prv = bucketed_neighbour(df, ["k"], bucket, ["off"], ["off"], "p", direction="previous")
+    by_key = {}
+    for k, off, v in rows:
+        by_key.setdefault(k, []).append((off, v))
+    want_sum, want_max, want_next, want_prev = {}, {}, {}, {}
+    for k, items in by_key.items():
+        items.sort()
+        total, seen, best = 0, False, None
+        for i, (off, v) in enumerate(items):
+            if v is not None:
+                total, seen = total + v, True
+            want_sum[off] = total if seen else None
+            want_max[off] = best
+            if v is not None:
+                best = v if best is None else max(best, v)
+            want_next[off] = items[i + 1] if i + 1 < len(items) else None
+            want_prev[off] = items[i - 1][0] if i else None
+    assert {r["off"]: r["s"] for r in running.collect()} == want_sum
+    assert {r["off"]: r["m"] for r in maxed.collect()} == want_max
+    assert {r["off"]: (tuple(r["n"]) if r["n"] else None) for r in nxt.collect()} == want_next
+    assert {r["off"]: (r["p"]["off"] if r["p"] else None) for r in prv.collect()} == want_prev
