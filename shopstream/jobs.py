@@ -92,6 +92,34 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+# Key columns of each query's output: outputs are written clustered by them.
+KEYS: dict[str, list[str]] = {
+    "user_click_sessions": ["userId"], "click_fraud": ["userID"], "burst_messages": ["userId"],
+    "shared_ip_user_groups": ["userId"], "user_click_profile": ["userId"], "clicks_with_user": ["userId"],
+    "article_catalog": ["articleID"], "article_hash_ids": ["articleID"], "article_feed_merge": ["articleId"],
+    "cart_totals": ["cartID"], "cart_total_changelog": ["cartID"], "cart_net_contents": ["cartID"],
+    "abandoned_carts": ["cartID"], "article_cart_activity": ["articleID"], "order_cart_asof": ["cartID"],
+    "user_spend_sessions": ["userID"], "high_value_customers": ["userID"], "dedupe_orders": ["orderID"],
+    "user_order_totals": ["userID"], "user_directory": ["ID"], "user_lookup": ["id"],
+    "user_changelog_compaction": ["record_key"], "user_history": ["ID"], "user_change_counts": ["record_key"],
+    "user_activity_summary": ["ID"], "user_behavior_segments": ["userId"], "order_propensity": ["userId"],
+    "cart_totals_stream": ["cartID"], "user_directory_stream": ["ID"], "article_feed_merge_stream": ["articleId"],
+    "high_value_customers_stream": ["userID"],
+}
+
+
+def write_keyed(df: DataFrame, path: str, keys: list[str] | None, files: int | None = None) -> None:
+    """Write ``df`` as Parquet; with ``keys``, hash-partitioned and sorted by them.
+
+    All rows of a key land in one file, sorted, so a reader filtering on the
+    key skips most row groups and a join on the key finds its rows together.
+    """
+    if keys:
+        parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(parts, *keys).sortWithinPartitions(*keys)
+    df.write.mode("overwrite").parquet(path)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query", choices=sorted(QUERIES))
@@ -102,7 +130,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, f"shopstream-{args.query}", conf)
-    QUERIES[args.query](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    if args.query == "click_routing":
+        counts = clicks.write_click_routes(spark, args.tables, args.out)
+        print(" ".join(f"{route}={n}" for route, n in counts.items()))
+        return
+    write_keyed(QUERIES[args.query](spark, args.tables), args.out, KEYS.get(args.query))
 
 
 if __name__ == "__main__":

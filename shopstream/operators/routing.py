@@ -29,12 +29,3 @@ def route_clicks(records: DataFrame, admin_user: str = ADMIN_USER) -> DataFrame:
     decoded = with_decoded_click(records)
     return decoded.select(route_column(admin_user).alias("route"), *CLICK_FIELDS, *RECORD_META,
                           "payload", "reason")
-
-
-def observe_routes(routed: DataFrame, name: str = "click_routes") -> DataFrame:
-    """Attach per-route record counters that Spark reports when the plan runs.
-
-    The rows pass through unchanged; the counts are read from the
-    ``Observation`` (batch) or the streaming progress (``observedMetrics``).
-    """
-    return routed.observe(name, *[F.sum(F.when(F.col("route") == r, 1).otherwise(0)).alias(r) for r in ROUTES])

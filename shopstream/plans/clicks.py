@@ -40,15 +40,32 @@ def click_routing(spark: SparkSession, base: str, admin_user: str = ADMIN_USER)
         "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset"))
 
 
-def write_click_routes(routed: DataFrame, out_dir: str) -> None:
-    """Write each route to its own folder: ``filtered`` and ``erroneous`` in the
-    click schema, ``dead_letter`` as key, bytes and reason."""
-    clicks_out = routed.where(F.col("route") != "dead_letter")
-    (clicks_out.select("route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset")
-     .write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/clicks"))
-    (routed.where(F.col("route") == "dead_letter")
-     .select("record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason")
-     .write.mode("overwrite").parquet(f"{out_dir}/dead_letter"))
+def write_click_routes(spark: SparkSession, base: str, out_dir: str,
+                       admin_user: str = ADMIN_USER) -> dict[str, int]:
+    """Route the click topic once and write each route to its own output.
+
+    ``<out_dir>/filtered`` and ``<out_dir>/erroneous`` hold clicks in the
+    click schema with their record key; ``<out_dir>/dead_letter`` holds key,
+    payload bytes and reason. Returns the records per route, counted by an
+    ``Observation`` while the outputs are written (no extra pass).
+    """
+    from pyspark.sql import Observation
+
+    routed = distinct_records(route_clicks(spread_narrow_scan(read_table(spark, base, "click_records")), admin_user))
+    observation = Observation("click_routes")
+    observed = routed.observe(observation, *[F.sum(F.when(F.col("route") == r, 1).otherwise(0)).alias(r)
+                                             for r in ROUTES]).persist()
+    try:
+        clicks_out = observed.where(F.col("route") != "dead_letter").select(
+            "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset")
+        clicks_out.write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/clicks")
+        (observed.where(F.col("route") == "dead_letter")
+         .select("record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason")
+         .write.mode("overwrite").parquet(f"{out_dir}/dead_letter"))
+        counts = observation.get
+    finally:
+        observed.unpersist()
+    return {r: int(counts.get(r) or 0) for r in ROUTES}
 
 
 def click_ingest_metrics(spark: SparkSession, base: str, admin_user: str = ADMIN_USER) -> DataFrame:

@@ -116,3 +116,16 @@ def test_sample_is_repeatable_and_near_its_fraction(spark, tmp_path):
     for status, n in [(200, 13333), (500, 6667)]:
         k = a.where(F.col("status") == status).count()
         assert abs(k - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
+
+
+def test_routing_writes_three_outputs_and_counts_them(spark, tmp_path):
+    specs = [(1, 0, "a", click_payload("a", "1")), (2, 1, "b", click_payload("b", "9000")),
+             (3, 2, "c", b"{bad"), (3, 2, "c", b"{bad")]
+    base = _tables(tmp_path, specs)
+    out = str(tmp_path / "routes")
+    counts = clicks.write_click_routes(spark, base, out)
+    assert counts == {"filtered": 1, "erroneous": 1, "dead_letter": 1}
+    written = spark.read.parquet(f"{out}/clicks")
+    assert sorted((r["route"], r["record_key"]) for r in written.collect()) == [("erroneous", "b"), ("filtered", "a")]
+    (dead,) = spark.read.parquet(f"{out}/dead_letter").collect()
+    assert bytes(dead["payload"]) == b"{bad" and dead["record_key"] == "c"
