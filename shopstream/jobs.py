@@ -41,6 +41,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stratified_click_sample": click_analytics.stratified_click_sample,
     "click_to_order_conversion": click_analytics.click_to_order_conversion,
     "clicks_with_user": click_analytics.clicks_with_user,
+    "daily_active_users": click_analytics.daily_active_users,
+    "cart_abandonment_daily": carts.cart_abandonment_daily,
     "article_catalog": articles.article_catalog,
     "article_price_history": articles.article_price_history,
     "article_hash_ids": articles.article_hash_ids,

@@ -103,3 +103,20 @@ def frequent_article_pairs(spark: SparkSession, base: str, min_carts: int = 2) -
     """Pairs of different articles added to at least ``min_carts`` common carts."""
     added = read_table(spark, base, "cart_events").where(F.col("changeType") == "ADDED")
     return frequent_pairs(added.select("cartID", "articleID"), min_carts)
+
+
+def cart_abandonment_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of a cart's first event: carts started, carts ordered, share abandoned.
+
+    A cart counts as ordered when any order names it, whenever the order came.
+    """
+    from shopstream.functions.timebuckets import utc_day
+
+    events = distinct_records(read_table(spark, base, "cart_events").select(
+        "topic_partition", "record_offset", "record_ts", "cartID"))
+    starts = events.groupBy("cartID").agg(F.min("record_ts").alias("first_ts"))
+    ordered = read_table(spark, base, "order_events").select("cartID").distinct().withColumn("ordered", F.lit(1))
+    per_cart = starts.join(ordered, "cartID", "left")
+    return (per_cart.groupBy(utc_day(F.col("first_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("carts"), F.count("ordered").alias("ordered_carts"))
+            .withColumn("abandoned_share", 1.0 - F.col("ordered_carts") / F.col("carts")))

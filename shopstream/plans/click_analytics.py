@@ -175,3 +175,24 @@ def clicks_with_user(spark: SparkSession, base: str) -> DataFrame:
     joined = c.join(users, c["userId"] == users["ID"], "left")
     return joined.select("topic_partition", "record_offset", "record_ts", "clickId", "userId",
                          F.col("ID").isNotNull().alias("known_user"), "name", "mail")
+
+
+def hourly_user_sketches(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the clicking users per UTC hour (a few KB each).
+
+    Stored sketches can be unioned into any coarser period later without
+    reading the clicks again.
+    """
+    c = clicks(spark, base, ["userId", "record_ts"])
+    return (c.groupBy(utc_hour(F.col("record_ts")).alias("hour"))
+            .agg(F.hll_sketch_agg("userId", lg_config_k).alias("users_sketch"), F.count(F.lit(1)).alias("clicks")))
+
+
+def daily_active_users(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct clicking users per UTC day, estimated by unioning the hourly sketches."""
+    hourly = hourly_user_sketches(spark, base, lg_config_k)
+    daily = hourly.groupBy(utc_day(F.col("hour")).alias("day")).agg(
+        F.hll_union_agg("users_sketch").alias("_sketch"), F.sum("clicks").alias("clicks"),
+        F.count(F.lit(1)).alias("active_hours"))
+    return daily.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_users"),
+                        "clicks", "active_hours")

@@ -56,3 +56,14 @@ def test_segments_cover_users(spark, data_root):
     seg = models.user_behavior_segments(spark, base, k=3)
     assert seg.select("userId").distinct().count() == seg.count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_daily_users_from_hourly_sketches(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    c = clicks(spark, base, ["userId", "record_ts"])
+    exact = {r["day"]: r["n"] for r in c.groupBy(F.to_date("record_ts").alias("day"))
+             .agg(F.countDistinct("userId").alias("n")).collect()}
+    got = click_analytics.daily_active_users(spark, base).collect()
+    assert {r["day"] for r in got} == set(exact)
+    for r in got:
+        assert abs(r["approx_users"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
