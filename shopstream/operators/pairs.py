@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.session import ensure_checkpoint_dir
+
 HEAVY_CART_ARTICLES = 200
 
 
@@ -26,18 +28,20 @@ def frequent_pairs(cart_articles: DataFrame, min_carts: int = 2,
 
     ``cart_articles`` has columns ``cartID`` and ``articleID``.
     """
+    ensure_checkpoint_dir(cart_articles.sparkSession)
     ca = cart_articles.select("cartID", "articleID").distinct()
     support = ca.groupBy("articleID").agg(F.count(F.lit(1)).alias("_support"))
     ca = ca.join(support.where(F.col("_support") >= min_carts), "articleID").select("cartID", "articleID")
     sizes = ca.groupBy("cartID").agg(F.count(F.lit(1)).alias("_size"))
-    ca = ca.join(sizes, "cartID")
+    # Every branch below reads these memberships; they are written once.
+    ca = ca.join(sizes, "cartID").checkpoint()
     light = ca.where(F.col("_size") <= heavy_cart).select("cartID", "articleID")
     heavy = ca.where(F.col("_size") > heavy_cart).select("cartID", "articleID")
 
     a, b = light.alias("a"), light.alias("b")
     light_pairs = (a.join(b, (F.col("a.cartID") == F.col("b.cartID")) & (F.col("a.articleID") < F.col("b.articleID")))
                    .groupBy(F.col("a.articleID").alias("article_a"), F.col("b.articleID").alias("article_b"))
-                   .agg(F.count(F.lit(1)).alias("light_carts")))
+                   .agg(F.count(F.lit(1)).alias("light_carts"))).checkpoint()
 
     ha, hb = heavy.alias("ha"), heavy.alias("hb")
     in_heavy = (light_pairs.join(ha, F.col("article_a") == F.col("ha.articleID"))

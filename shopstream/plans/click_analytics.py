@@ -100,7 +100,7 @@ def referrer_host_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def user_click_profile(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user: clicks, sessions, distinct products, known-IP clicks, first and last click."""
-    c = clicks(spark, base, ["userId", "productId", "knownIp", "record_ts"])
+    c = clicks(spark, base, ["userId", "productId", "knownIp", "record_ts"], materialize=True)
     totals = c.groupBy("userId").agg(
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("productId").alias("products"),
         F.sum(F.when(F.col("knownIp"), 1).otherwise(0)).cast("long").alias("known_ip_clicks"),

@@ -9,21 +9,29 @@ from shopstream.functions.clicks import with_decoded_click
 from shopstream.operators import carts, orders
 from shopstream.operators.tables import current_rows
 from shopstream.schemas import CLICK_FIELDS, USER_FIELDS
+from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.topics import distinct_records, read_table, spread_narrow_scan
 
 
-def clicks(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+def clicks(spark: SparkSession, base: str, columns: list[str] | None = None,
+           materialize: bool = False) -> DataFrame:
     """Distinct decodable clicks with the ten click fields and record metadata.
 
     Decoding, filtering and projection run before the de-duplication so the
-    exchange carries only the needed columns of good records.
+    exchange carries only the needed columns of good records. With
+    ``materialize`` the result is written once to the checkpoint folder, for
+    queries that read it in several branches.
     """
     wanted = columns or [*CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset"]
     for c in ("topic_partition", "record_offset"):
         if c not in wanted:
             wanted = [*wanted, c]
     decoded = with_decoded_click(spread_narrow_scan(read_table(spark, base, "click_records")))
-    return distinct_records(decoded.where("decoded").select(*wanted))
+    out = distinct_records(decoded.where("decoded").select(*wanted))
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        out = out.checkpoint()
+    return out
 
 
 def current_users(spark: SparkSession, base: str) -> DataFrame:

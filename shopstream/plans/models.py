@@ -45,7 +45,7 @@ def _cart_activity(spark: SparkSession, base: str, orders: DataFrame) -> DataFra
 def user_behavior_segments(spark: SparkSession, base: str, k: int = 5,
                            gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
     """Users clustered by clicking, session and ordering behaviour (k-means to convergence)."""
-    c = clicks(spark, base, ["userId", "productId", "knownIp", "status", "record_ts"])
+    c = clicks(spark, base, ["userId", "productId", "knownIp", "status", "record_ts"], materialize=True)
     click_f = _click_features(c, gap_seconds)
     cart_f = _cart_activity(spark, base, distinct_orders(spark, base)).withColumnRenamed("userID", "userId")
     users = click_f.join(cart_f, "userId", "full").na.fill(0)
@@ -63,8 +63,8 @@ def user_behavior_segments(spark: SparkSession, base: str, k: int = 5,
 def session_click_features(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
                            admin_user: str = ADMIN_USER) -> DataFrame:
     """Per user session: size, pace, repetition and response features of its clicks."""
-    c = clicks(spark, base, ["clickId", "userId", "ip", "knownIp", "status", "productId", "record_ts"]).where(
-        F.col("userId") != F.lit(admin_user))
+    c = clicks(spark, base, ["clickId", "userId", "ip", "knownIp", "status", "productId", "record_ts"],
+               materialize=True).where(F.col("userId") != F.lit(admin_user))
     tagged = with_session_start(c, ["userId"], "record_ts", gap_seconds)
     s = tagged.groupBy("userId", "session_start").agg(
         F.count(F.lit(1)).alias("clicks"), F.max("record_ts").alias("session_end"),
@@ -104,7 +104,7 @@ def order_propensity_frame(spark: SparkSession, base: str, horizon_days: int = 2
     The cut-off is ``horizon_days`` before the latest click; features use only
     records before it, the label only orders from it on.
     """
-    all_clicks = clicks(spark, base, ["userId", "productId", "knownIp", "status", "record_ts"])
+    all_clicks = clicks(spark, base, ["userId", "productId", "knownIp", "status", "record_ts"], materialize=True)
     cutoff = all_clicks.select(F.max("record_ts") - F.make_interval(days=F.lit(horizon_days))).scalar()
     before = all_clicks.where(F.col("record_ts") < cutoff)
     click_f = _click_features(before, gap_seconds)
