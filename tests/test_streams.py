@@ -117,3 +117,20 @@ def test_order_matching_stream_equals_batch_for_ordered_input(spark, tmp_path):
     got = canonical(stream_carts.matched_orders(spark, out).drop("batch_id", "cartID").collect())
     want = canonical(orders.order_dearest_item(spark, str(base)).collect())
     assert got == want
+
+
+def test_order_matching_keeps_cart_state_across_restarts(spark, tmp_path):
+    cat = [article(1, "A", 10.0), article(2, "B", 25.0)]
+    src = tmp_path / "src"
+    write_shop(src, article_changes=cat, cart_events=[cart_event(1, "c", "A", "ADDED", 0)],
+               order_events=[order(1, "o1", "u", "c", 1)])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_carts.run_order_matching(spark, str(src), out, ckpt, max_files_per_trigger=1)
+    # After a stop: the cart grows (one event is a re-read copy) and is ordered again.
+    write_table(src, "cart_events", [cart_event(1, "c", "A", "ADDED", 0), cart_event(2, "c", "B", "ADDED", 2)],
+                "cart_events-0002.parquet")
+    write_table(src, "order_events", [order(2, "o2", "u", "c", 3)], "order_events-0002.parquet")
+    stream_carts.run_order_matching(spark, str(src), out, ckpt, max_files_per_trigger=1)
+    got = {r["orderID"]: (r["orderTotal"], r["mostExpensiveCartItem"]["articleID"])
+           for r in stream_carts.matched_orders(spark, out).collect()}
+    assert got == {"o1": (10.0, "A"), "o2": (35.0, "B")}
