@@ -37,14 +37,14 @@ def connected_components(edges: DataFrame, node: str, attribute: str,
         per_value = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("vlabel"))
         spread = e.join(per_value, "a").groupBy("n").agg(F.min("vlabel").alias("spread"))
         step = labels.join(spread, "n", "left").select(
-            "n", F.least("label", F.coalesce("spread", "label")).alias("label"))
+            "n", F.least("label", F.coalesce("spread", "label")).alias("label"), F.col("label").alias("previous"))
         jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.n"), "left")
                   .select(F.col("s.n").alias("n"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
+                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
+                          F.col("s.previous").alias("previous")))
         new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("x").join(labels.alias("y"), "n")
-                   .where(F.col("x.label") != F.col("y.label")).limit(1).count())
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("previous")).limit(1).count()
+        labels = new_labels.select("n", "label")
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
