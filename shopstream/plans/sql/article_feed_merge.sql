@@ -2,9 +2,9 @@
 WITH checked AS (
   SELECT *, CAST(CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
   THEN try_strptime(
-    regexp_replace(regexp_replace(replace("timestamp", 'T', ' '), 'Z$', '+00:00'),
-                   '^([^.+-]*-[^.+-]*-[^ ]* [0-9:]{8})(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2})?$', '\1\2\3'),
-    ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])
+    CASE WHEN regexp_matches("timestamp", '[+-]\d{2}:\d{2}$') THEN replace("timestamp", 'T', ' ')
+         ELSE regexp_replace(replace("timestamp", 'T', ' '), 'Z$', '') || '+00:00' END,
+    ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z'])
 END AS TIMESTAMPTZ) AS changed_at FROM article_feed
 ),
 valid AS (
