@@ -149,3 +149,29 @@ def test_bucketed_running_and_neighbours_equal_plain_windows(spark):
     assert {r["off"]: r["m"] for r in maxed.collect()} == want_max
     assert {r["off"]: (tuple(r["n"]) if r["n"] else None) for r in nxt.collect()} == want_next
     assert {r["off"]: (r["p"]["off"] if r["p"] else None) for r in prv.collect()} == want_prev
+
+
+def test_sessions_ignore_row_order(spark, data_root, tmp_path):
+    from shopstream.plans.click_analytics import user_click_sessions
+
+    base = f"{data_root}/sf0.01"
+    a = user_click_sessions(spark, base)
+    c = spark.read.parquet(f"{base}/click_records.parquet")
+    shuffled_dir = str(tmp_path)
+    c.orderBy(F.rand(3)).repartition(5).write.mode("overwrite").parquet(f"{shuffled_dir}/click_records.parquet")
+    b = user_click_sessions(spark, shuffled_dir)
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_cart_total_is_signed_sum_of_its_log(spark, data_root):
+    from decimal import Decimal
+
+    from shopstream.plans.carts import cart_totals
+
+    for r in cart_totals(spark, f"{data_root}/sf0.01").collect():
+        signed = [Decimal(repr(i["price"])) * (1 if i["changeType"] == "ADDED" else -1)
+                  for i in r["CartItems"] if i["price"] is not None]
+        if signed:
+            assert abs(float(sum(signed)) - r["cartPrice"]) < 1e-6
+        else:
+            assert r["cartPrice"] is None
