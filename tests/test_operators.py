@@ -175,3 +175,25 @@ def test_cart_total_is_signed_sum_of_its_log(spark, data_root):
             assert abs(float(sum(signed)) - r["cartPrice"]) < 1e-6
         else:
             assert r["cartPrice"] is None
+
+
+def test_alert_session_merging_matches_gap_sessions():
+    from shopstream.streaming.alerts import _merge_sessions
+
+    rng = random.Random(8)
+    gap = 30_000_000
+    for _ in range(50):
+        times = [rng.randrange(0, 600_000_000) for _ in range(rng.randrange(1, 40))]
+        sessions = []
+        rng.shuffle(times)
+        cut = rng.randrange(len(times) + 1)
+        for batch in (times[:cut], times[cut:]):
+            sessions, _ = _merge_sessions(sessions, batch, gap)
+        got = sorted(tuple(s) for s in sessions)
+        want = []
+        for t in sorted(times):
+            if want and t - want[-1][1] <= gap:
+                want[-1] = (want[-1][0], t, want[-1][2] + 1)
+            else:
+                want.append((t, t, 1))
+        assert got == want
