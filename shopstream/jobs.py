@@ -129,9 +129,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder (Parquet)")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
+    parser.add_argument("--large-scale", action="store_true",
+                        help="apply the settings for very large tables (see session.LARGE_SCALE_CONF)")
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
-    spark = build_session(args.master, f"shopstream-{args.query}", conf)
+    spark = build_session(args.master, f"shopstream-{args.query}", conf, large_scale=args.large_scale)
     if args.query == "click_routing":
         counts = clicks.write_click_routes(spark, args.tables, args.out)
         print(" ".join(f"{route}={n}" for route, n in counts.items()))

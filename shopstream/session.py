@@ -24,13 +24,36 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for cluster runs over very large topic tables (hundreds of TB).
+# AQE sizes each shuffle from its real output: start from many partitions and
+# coalesce to about 256 MB each, split skewed join partitions, and read files
+# in 256 MB splits. Streaming state lives in RocksDB so state larger than
+# executor memory spills to local disk and is checkpointed incrementally.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shopstream",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, large_scale: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied.
+
+    ``large_scale`` adds ``LARGE_SCALE_CONF``; explicit ``conf`` entries win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(LARGE_SCALE_CONF if large_scale else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
