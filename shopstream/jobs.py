@@ -117,8 +117,8 @@ def write_keyed(df: DataFrame, path: str, keys: list[str] | None, files: int | N
     key skips most row groups and a join on the key finds its rows together.
     """
     if keys:
-        parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(parts, *keys).sortWithinPartitions(*keys)
+        # Without a fixed count AQE sizes the output files from the data.
+        df = (df.repartition(files, *keys) if files else df.repartition(*keys)).sortWithinPartitions(*keys)
     df.write.mode("overwrite").parquet(path)
 
 
