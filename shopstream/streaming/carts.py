@@ -66,9 +66,13 @@ MATCH_SCHEMA = ("topic_partition int, record_offset long, record_ts timestamp, o
 CART_STATE_SCHEMA = "seen array<string>, articles array<string>, nets array<long>, prices array<double>"
 
 
-def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                  idle_timeout_ms: int | None = None) -> Iterator[pd.DataFrame]:
     """Apply a cart's events in time order and price each order against the state so far."""
     (cart,) = key
+    if state.hasTimedOut:
+        state.remove()
+        return
     seen: set[str] = set()
     net: dict[str, int] = {}
     price: dict[str, float] = {}
@@ -98,11 +102,15 @@ def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, str(total),
                     len(net), best[1] if best else None, -best[0] if best else None))
     state.update((sorted(seen), list(net), [net[a] for a in net], [price[a] for a in net]))
+    if idle_timeout_ms:
+        latest_ms = int(pd.Timestamp(rows["record_ts"].max()).value // 1_000_000)
+        state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + idle_timeout_ms)
     if out:
         yield pd.DataFrame(out, columns=[c.split()[0] for c in MATCH_SCHEMA.split(", ")])
 
 
-def matched_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def matched_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                         cart_idle_timeout_s: int | None = None, late_tolerance_s: int = 6 * 3600) -> DataFrame:
     """Orders priced against their cart's state as processed so far (a stream).
 
     Priced cart events and orders are unioned and grouped by cart; the state
@@ -110,6 +118,12 @@ def matched_order_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     records already applied, so a record read twice is applied once. Within a
     micro-batch rows are applied by time with cart events first at equal
     times, across batches in arrival order.
+
+    Like the shop's own services, a cart's state is kept for ever by default.
+    ``cart_idle_timeout_s`` drops the state of a cart once event time has
+    passed its last record by that long, which bounds the state when carts
+    are abandoned; the stream then carries a watermark ``late_tolerance_s``
+    behind the newest record, and records later than that are ignored.
     """
     priced = _priced_cart_stream(spark, source_dir, max_files_per_trigger).select(
         "cartID", "topic_partition", "record_offset", "record_ts", F.lit(0).alias("kind"), "articleID",
@@ -118,8 +132,17 @@ def matched_order_stream(spark: SparkSession, source_dir: str, max_files_per_tri
         "cartID", "topic_partition", "record_offset", "record_ts", F.lit(1).alias("kind"),
         F.lit(None).cast("string").alias("articleID"), F.lit(None).cast("string").alias("changeType"),
         F.lit(None).cast("double").alias("price"), "orderID", "userID")
-    return priced.unionByName(orders).groupBy("cartID").applyInPandasWithState(
-        _match_orders, MATCH_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    rows = priced.unionByName(orders)
+    if not cart_idle_timeout_s:
+        return rows.groupBy("cartID").applyInPandasWithState(
+            _match_orders, MATCH_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    timeout_ms = int(cart_idle_timeout_s * 1000)
+
+    def step(key, batches, state):
+        return _match_orders(key, batches, state, timeout_ms)
+
+    return rows.withWatermark("record_ts", f"{late_tolerance_s} seconds").groupBy("cartID").applyInPandasWithState(
+        step, MATCH_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _order_columns(df: DataFrame) -> DataFrame:
@@ -134,12 +157,12 @@ def _order_columns(df: DataFrame) -> DataFrame:
 
 
 def run_order_matching(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, cart_idle_timeout_s: int | None = None) -> None:
     """Write every streamed order with its cart total and dearest item as matched."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_order_columns(batch), out_dir, batch_id)
 
-    stream = matched_order_stream(spark, source_dir, max_files_per_trigger)
+    stream = matched_order_stream(spark, source_dir, max_files_per_trigger, cart_idle_timeout_s)
     run_available(stream.writeStream.outputMode("append").foreachBatch(foreach_batch(handle)), checkpoint)
 
 

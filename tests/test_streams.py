@@ -134,3 +134,13 @@ def test_order_matching_keeps_cart_state_across_restarts(spark, tmp_path):
     got = {r["orderID"]: (r["orderTotal"], r["mostExpensiveCartItem"]["articleID"])
            for r in stream_carts.matched_orders(spark, out).collect()}
     assert got == {"o1": (10.0, "A"), "o2": (35.0, "B")}
+
+
+def test_order_matching_with_idle_timeout_still_prices_orders(spark, tmp_path):
+    cat = [article(1, "A", 10.0)]
+    base = write_shop(tmp_path / "t", article_changes=cat, cart_events=[cart_event(1, "c", "A", "ADDED", 0)],
+                      order_events=[order(1, "o1", "u", "c", 1)])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_carts.run_order_matching(spark, str(base), out, ckpt, cart_idle_timeout_s=3600)
+    (row,) = stream_carts.matched_orders(spark, out).collect()
+    assert row["orderTotal"] == 10.0
