@@ -67,3 +67,15 @@ def test_daily_users_from_hourly_sketches(spark, data_root):
     assert {r["day"] for r in got} == set(exact)
     for r in got:
         assert abs(r["approx_users"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_order_propensity_beats_chance_on_held_out_users(spark, data_root):
+    from shopstream.operators.models import fit_and_score
+
+    frame = models.order_propensity_frame(spark, f"{data_root}/sf0.1")
+    logged = ["clicks", "products", "sessions", "active_days", "orders", "cart_adds", "cart_removes"]
+    for col in logged:
+        frame = frame.withColumn(f"log_{col}", F.log1p(F.col(col).cast("double")))
+    _, auc = fit_and_score(frame, [f"log_{c}" for c in logged] + ["known_ip_share", "error_share"],
+                           "ordered", ["userId"])
+    assert auc is not None and auc > 0.7
