@@ -2,6 +2,12 @@
 
     python -m shopstream.jobs high_value_customers --tables /data/shop --out /data/reports/hvc
 
+Streaming jobs run with explicit output and checkpoint folders, so running the
+same command again resumes from the checkpoint and processes only new input:
+
+    python -m shopstream.jobs click_routing_stream --stream --tables /data/shop \
+        --out /data/routes --checkpoint /data/checkpoints/routes
+
 Options ``--master`` and ``--conf key=value`` are passed to the session;
 ``spark.checkpoint.dir`` must name a shared folder for the streaming queries
 and the components query.
@@ -16,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import articles, audits, carts, click_analytics, clicks, models, orders, streams, users
 from shopstream.session import build_session
+from shopstream.streaming import alerts as stream_alerts
+from shopstream.streaming import carts as stream_carts
+from shopstream.streaming import clicks as stream_clicks
+from shopstream.streaming import tables as stream_tables
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "read_click_records": clicks.read_click_records,
@@ -94,6 +104,19 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+# Streaming jobs: (spark, tables, out, checkpoint) -> None; rerun to resume.
+STREAM_JOBS = {
+    "click_stream_dedup": stream_clicks.run_click_dedup,
+    "click_routing_stream": stream_clicks.run_click_routing,
+    "click_sessions_no_grace_stream": stream_clicks.run_sessions_no_grace,
+    "click_fraud_stream": stream_alerts.run_fraud_alerts,
+    "user_directory_stream": stream_tables.run_user_directory,
+    "article_feed_merge_stream": stream_tables.run_article_feed_merge,
+    "cart_totals_stream": stream_carts.run_cart_totals,
+    "cart_order_match_stream": stream_carts.run_order_matching,
+    "high_value_customers_stream": stream_carts.run_high_value_customers,
+}
+
 # Key columns of each query's output: outputs are written clustered by them.
 KEYS: dict[str, list[str]] = {
     "user_click_sessions": ["userId"], "click_fraud": ["userID"], "burst_messages": ["userId"],
@@ -129,11 +152,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder (Parquet)")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
+    parser.add_argument("--stream", action="store_true", help="run a streaming job until its input is consumed")
+    parser.add_argument("--checkpoint", help="checkpoint folder of a streaming job")
     parser.add_argument("--large-scale", action="store_true",
                         help="apply the settings for very large tables (see session.LARGE_SCALE_CONF)")
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, f"shopstream-{args.query}", conf, large_scale=args.large_scale)
+    if args.stream:
+        if args.query not in STREAM_JOBS or not args.checkpoint:
+            parser.error("--stream needs a streaming query and --checkpoint")
+        STREAM_JOBS[args.query](spark, args.tables, args.out, args.checkpoint)
+        return
     if args.query == "click_routing":
         counts = clicks.write_click_routes(spark, args.tables, args.out)
         print(" ".join(f"{route}={n}" for route, n in counts.items()))
