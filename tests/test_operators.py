@@ -197,3 +197,23 @@ def test_alert_session_merging_matches_gap_sessions():
             else:
                 want.append((t, t, 1))
         assert got == want
+
+
+def test_broadcast_only_under_both_bounds(spark):
+    from shopstream.operators.joins import broadcast_if_bounded, table_size
+
+    small = spark.createDataFrame([(str(i), "x" * 10) for i in range(100)], "k string, v string")
+    rows, size = table_size(small)
+    assert rows == 100 and size > 100 * 10
+    probe = spark.range(1000).select(F.col("id").cast("string").alias("k"))
+
+    def plan(lookup):
+        return probe.join(lookup, "k")._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(broadcast_if_bounded(small))
+        assert "BroadcastHashJoin" not in plan(broadcast_if_bounded(small, max_bytes=100))
+        assert "BroadcastHashJoin" not in plan(broadcast_if_bounded(small, max_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
