@@ -32,19 +32,21 @@ STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
 
 
 def _merge_sessions(sessions: list[list[int]], times: list[int], gap_us: int) -> tuple[list[list[int]], set[int]]:
-    """Add click times to ``[start, end, count]`` sessions; return sessions and indexes that grew."""
-    grown: set[int] = set()
-    for t in sorted(times):
-        hit = [i for i, s in enumerate(sessions) if s[0] - gap_us <= t <= s[1] + gap_us]
-        if not hit:
-            sessions.append([t, t, 1])
-            grown.add(len(sessions) - 1)
-            continue
-        merged = [min([t] + [sessions[i][0] for i in hit]), max([t] + [sessions[i][1] for i in hit]),
-                  1 + sum(sessions[i][2] for i in hit)]
-        sessions = [s for i, s in enumerate(sessions) if i not in hit] + [merged]
-        grown = {g - sum(1 for i in hit if i < g) for g in grown if g not in hit} | {len(sessions) - 1}
-    return sessions, grown
+    """Add click times to ``[start, end, count]`` sessions; return sessions and indexes that grew.
+
+    Open sessions and new clicks are swept once in time order: an item joins
+    the current session when it starts at most ``gap_us`` after the session's
+    end, so a click can bridge two open sessions.
+    """
+    items = sorted([(s[0], s[1], s[2], False) for s in sessions] + [(t, t, 1, True) for t in times])
+    merged: list[list] = []
+    for start, end, count, new in items:
+        if merged and start - merged[-1][1] <= gap_us:
+            last = merged[-1]
+            last[1], last[2], last[3] = max(last[1], end), last[2] + count, last[3] or new
+        else:
+            merged.append([start, end, count, new])
+    return [m[:3] for m in merged], {i for i, m in enumerate(merged) if m[3]}
 
 
 def alert_sessions(gap_seconds: float, min_clicks: int):
