@@ -80,7 +80,7 @@ def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         s_seen, s_articles, s_nets, s_prices = state.get
         seen = set(s_seen)
         net = {a: int(n) for a, n in zip(s_articles, s_nets)}
-        price = {a: float(p) for a, p in zip(s_articles, s_prices)}
+        price = {a: (None if p is None else float(p)) for a, p in zip(s_articles, s_prices)}
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values(["record_ts", "kind", "record_offset", "topic_partition"], kind="stable")
     out = []
@@ -91,15 +91,17 @@ def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         seen.add(rid)
         if r.kind == 0:
             net[r.articleID] = net.get(r.articleID, 0) + (1 if r.changeType == "ADDED" else -1)
-            price[r.articleID] = float(r.price)
+            price[r.articleID] = None if pd.isna(r.price) else float(r.price)
             continue
         if not net:
             out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, None, 0, None, None))
             continue
-        total = sum((Decimal(repr(price[a])) * n for a, n in net.items()), Decimal(0))
-        candidates = [(-price[a], a) for a, n in net.items() if n > 0 and price[a] > 0]
+        # As in SQL SUM, articles without a known price are skipped; no known price at all gives null.
+        known = [Decimal(repr(price[a])) * n for a, n in net.items() if price[a] is not None]
+        total = str(sum(known, Decimal(0))) if known else None
+        candidates = [(-price[a], a) for a, n in net.items() if n > 0 and price[a] is not None and price[a] > 0]
         best = min(candidates) if candidates else None
-        out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, str(total),
+        out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, total,
                     len(net), best[1] if best else None, -best[0] if best else None))
     state.update((sorted(seen), list(net), [net[a] for a in net], [price[a] for a in net]))
     if idle_timeout_ms:
@@ -152,7 +154,8 @@ def _order_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "topic_partition", "record_offset", "record_ts", "orderID", "userID", "cartID",
         total.alias("state_total"),
-        F.when(item.isNotNull(), total).otherwise(F.when(total.isNotNull(), F.lit(0).cast(MONEY))).alias("order_total"),
+        F.when(F.col("items") > 0, F.when(item.isNotNull(), total).otherwise(F.lit(0).cast(MONEY))).alias("order_total"),
+        "items",
         item.alias("item"))
 
 
@@ -184,7 +187,7 @@ def run_high_value_customers(spark: SparkSession, source_dir: str, out_dir: str,
     watermark passes its end, so each session is written once, final.
     """
     matched = _order_columns(matched_order_stream(spark, source_dir, max_files_per_trigger)).where(
-        F.col("state_total").isNotNull())
+        F.col("items") > 0)
     best = F.min(F.when(F.col("item").isNotNull(), F.struct(
         (-F.col("item.price")).alias("neg_price"), F.col("record_ts").alias("ts"), F.col("orderID").alias("orderID"),
         F.col("item.articleID").alias("articleID"))))

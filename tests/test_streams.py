@@ -144,3 +144,18 @@ def test_order_matching_with_idle_timeout_still_prices_orders(spark, tmp_path):
     stream_carts.run_order_matching(spark, str(base), out, ckpt, cart_idle_timeout_s=3600)
     (row,) = stream_carts.matched_orders(spark, out).collect()
     assert row["orderTotal"] == 10.0
+
+
+def test_order_matching_skips_unknown_prices_like_batch(spark, tmp_path):
+    cat = [article(1, "A", 10.0), article(2, "N", None)]
+    events = [cart_event(1, "c", "A", "ADDED", 0), cart_event(2, "c", "N", "ADDED", 0),
+              cart_event(3, "d", "N", "ADDED", 0)]
+    ords = [order(1, "o1", "u", "c", 1), order(2, "o2", "v", "d", 1)]
+    base = write_shop(tmp_path / "t", article_changes=cat, cart_events=events, order_events=ords)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_carts.run_order_matching(spark, str(base), out, ckpt)
+    got = canonical(stream_carts.matched_orders(spark, out).drop("batch_id", "cartID").collect())
+    want = canonical(orders.order_cart_asof(spark, str(base)).select(
+        "topic_partition", "record_offset", "record_ts", "orderID", "userID", "orderTotal").collect())
+    assert [g[:6] for g in got] == want
+    assert [g[6] for g in got] == [("A", 10.0), None]
