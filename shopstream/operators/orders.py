@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.timebuckets import MICROS_PER_HOUR
-from shopstream.operators.carts import ordered_items, signed_price, signed_quantity
+from shopstream.operators.carts import signed_price, signed_quantity
 from shopstream.operators.prefix import bucketed_running
 from shopstream.operators.sessions import gap_sessions
 from shopstream.schemas import MONEY

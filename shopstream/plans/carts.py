@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.timebuckets import MICROS_PER_HOUR, utc_day
 from shopstream.operators import carts
+from shopstream.operators.prefix import bucketed_running
 from shopstream.operators.pairs import frequent_pairs
 from shopstream.plans.inputs import catalog, priced_events
 from shopstream.schemas import ARTICLE_FIELDS
@@ -50,9 +52,6 @@ def price_cart_events_asof(spark: SparkSession, base: str) -> DataFrame:
     (time, kind, offset, version) struct; the time line is split by hour so a
     popular article is not computed in one task.
     """
-    from shopstream.functions.timebuckets import MICROS_PER_HOUR
-    from shopstream.operators.prefix import bucketed_running
-
     versions = distinct_records(read_table(spark, base, "article_changes")).select(
         F.col("record_key").alias("_article"), "record_ts", "record_offset",
         F.struct(*ARTICLE_FIELDS[1:]).alias("_version"))
@@ -110,8 +109,6 @@ def cart_abandonment_daily(spark: SparkSession, base: str) -> DataFrame:
 
     A cart counts as ordered when any order names it, whenever the order came.
     """
-    from shopstream.functions.timebuckets import utc_day
-
     events = distinct_records(read_table(spark, base, "cart_events").select(
         "topic_partition", "record_offset", "record_ts", "cartID"))
     starts = events.groupBy("cartID").agg(F.min("record_ts").alias("first_ts"))
