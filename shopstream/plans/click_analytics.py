@@ -14,6 +14,7 @@ from shopstream.operators.sampling import keep_with_probability
 from shopstream.operators.sessions import gap_sessions
 from shopstream.plans.inputs import clicks, current_users, distinct_orders
 from shopstream.schemas import CLICK_FIELDS
+from shopstream.session import ensure_checkpoint_dir
 
 SESSION_GAP_SECONDS = 30
 FRAUD_MIN_CLICKS = 100
@@ -138,11 +139,13 @@ def approx_top_referrers(spark: SparkSession, base: str, min_share: float = 0.01
     """Referring hosts with at least ``min_share`` of the clicks that have a host.
 
     Host counts come from one hash aggregate (partial counts per split, so a
-    dominant host costs one row per split); the share threshold is a scalar
-    subquery over those counts, evaluated once and broadcast as a value.
+    dominant host costs one row per split) and are written once to the
+    checkpoint folder; the share threshold is a scalar subquery over that
+    small table, so the clicks are read a single time.
     """
     c = clicks(spark, base, ["referrer"]).select(referrer_host(F.col("referrer")).alias("host"))
-    counts = c.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(spark)
+    counts = c.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(min_share)).select(
         "host", F.col("n").cast("double").alias("approx_clicks"))
