@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopstream.functions.text import referrer_host
 from shopstream.functions.timebuckets import utc_day, utc_hour
 from shopstream.operators.graph import connected_components
-from shopstream.operators.joins import broadcast_if_bounded
 from shopstream.operators.routing import ADMIN_USER
 from shopstream.operators.sampling import keep_with_probability
 from shopstream.operators.sessions import gap_sessions
@@ -40,11 +39,12 @@ def click_fraud(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP
     """Users with a session of at least ``min_clicks`` clicks, with current contact details.
 
     Clicks of users that are not current users are dropped by the inner join.
-    The flagged sessions are few, so the user table is not broadcast blindly:
-    Spark joins by key unless the current-user table passes the size check.
+    The user table grows with the shop, so no side is forced into a
+    broadcast: AQE sees the real sizes after the shuffle and broadcasts the
+    side that is small (usually the few flagged sessions).
     """
     flagged = fraud_sessions(spark, base, gap_seconds, min_clicks, admin_user)
-    users = broadcast_if_bounded(current_users(spark, base).drop("updated_at"))
+    users = current_users(spark, base).drop("updated_at")
     joined = flagged.join(users, flagged["userId"] == users["ID"])
     return joined.select(
         F.col("ID").alias("userID"), "name", "mail", "address", "phone",
@@ -174,7 +174,8 @@ def click_to_order_conversion(spark: SparkSession, base: str, admin_user: str =
 def clicks_with_user(spark: SparkSession, base: str) -> DataFrame:
     """Every click with the clicking user's current name and mail (null for unknown users)."""
     c = clicks(spark, base, ["clickId", "userId", "record_ts"])
-    users = broadcast_if_bounded(current_users(spark, base).select("ID", "name", "mail"))
+    # The user table grows with the shop: AQE decides from run-time sizes whether to broadcast it.
+    users = current_users(spark, base).select("ID", "name", "mail")
     joined = c.join(users, c["userId"] == users["ID"], "left")
     return joined.select("topic_partition", "record_offset", "record_ts", "clickId", "userId",
                          F.col("ID").isNotNull().alias("known_user"), "name", "mail")

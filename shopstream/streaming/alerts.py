@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopstream.operators.joins import broadcast_if_bounded
 from shopstream.operators.routing import ADMIN_USER
 from shopstream.operators.tables import current_rows
 from shopstream.schemas import USER_FIELDS
@@ -90,6 +89,7 @@ def run_fraud_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
     Each batch of alerts is joined to the current user table, re-read per
     batch so contact details follow the changelog; unknown users are dropped.
+    The alerts are few, so AQE broadcasts them rather than the user table.
     """
     clicks = (decoded_click_stream(spark, source_dir, max_files_per_trigger)
               .where(F.col("userId") != F.lit(admin_user))
@@ -101,8 +101,7 @@ def run_fraud_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         GroupStateTimeout.EventTimeTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = broadcast_if_bounded(current_rows(read_table(spark, source_dir, "user_changes"), "ID")
-                                     .select(*USER_FIELDS))
+        users = current_rows(read_table(spark, source_dir, "user_changes"), "ID").select(*USER_FIELDS)
         joined = batch.join(users, batch["userId"] == users["ID"]).select(
             F.col("ID").alias("userID"), "name", "mail", "address", "phone",
             F.col("clickCount").cast("double").alias("clickCount"), "session_start", "session_end")
