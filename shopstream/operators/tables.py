@@ -42,5 +42,7 @@ def compact_changelog(df: DataFrame, as_of: Column, retention_seconds: int,
                       key: str = "record_key") -> DataFrame:
     """Last record per key (tombstones included) no older than ``as_of - retention``."""
     latest = latest_by_key(df, key)
-    cutoff = as_of - F.make_interval(secs=F.lit(retention_seconds))
+    # Epoch arithmetic: interval arithmetic on timestamps follows the session
+    # time zone's daylight-saving changes, which would move a 24 h cut-off.
+    cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(retention_seconds * 1_000_000))
     return latest.where(F.col("record_ts") >= cutoff)

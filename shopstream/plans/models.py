@@ -105,7 +105,8 @@ def order_propensity_frame(spark: SparkSession, base: str, horizon_days: int = 2
     records before it, the label only orders from it on.
     """
     all_clicks = clicks(spark, base, ["userId", "productId", "knownIp", "status", "record_ts"], materialize=True)
-    cutoff = all_clicks.select(F.max("record_ts") - F.make_interval(days=F.lit(horizon_days))).scalar()
+    cutoff = all_clicks.select(F.timestamp_micros(
+        F.unix_micros(F.max("record_ts")) - F.lit(horizon_days * 86_400_000_000))).scalar()
     before = all_clicks.where(F.col("record_ts") < cutoff)
     click_f = _click_features(before, gap_seconds)
     orders = distinct_orders(spark, base)

@@ -217,3 +217,22 @@ def test_broadcast_only_under_both_bounds(spark):
         assert "BroadcastHashJoin" not in plan(broadcast_if_bounded(small, max_rows=10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from shopstream.plans.click_analytics import hourly_click_counts
+    from shopstream.plans.users import user_changelog_compaction
+
+    base = f"{data_root}/sf0.01"
+
+    def run():
+        a = user_changelog_compaction(spark, base).select("record_key", F.unix_micros("record_ts"))
+        b = hourly_click_counts(spark, base).select(F.unix_micros("hour"), "clicks")
+        return sorted(a.collect()), sorted(b.collect())
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
