@@ -236,3 +236,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
         assert run() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_kafka_records_map_to_the_topic_table_layout(spark):
+    import datetime as dt
+
+    from shopstream.functions.clicks import with_decoded_click
+    from shopstream.sources.kafka import _as_topic_table
+
+    # Made-up record in the column layout of Spark's Kafka source.
+    raw = spark.createDataFrame(
+        [(b"k1", b'{"clickId": "k1", "userId": "7", "ip": "x", "request": "GET"}', "shop.clicks.raw", 2, 41,
+          dt.datetime(2026, 3, 3, 12, 0), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    (row,) = with_decoded_click(_as_topic_table(raw)).collect()
+    assert (row["record_key"], row["topic_partition"], row["record_offset"]) == ("k1", 2, 41)
+    assert row["decoded"] and row["userId"] == "7"
