@@ -37,15 +37,18 @@ def _string_value(field: str) -> Column:
 
 
 def _int_value(field: str) -> Column:
-    """(value, ok) for a 32-bit integer field given as a number or integer text."""
+    """A 32-bit integer field sent as a JSON integer or as integer text.
+
+    Absent or null gives 0; anything else (fractions, other text, values
+    outside 32 bits, other JSON types) gives null, which fails the decode.
+    """
     kind = _field_type(field)
     as_int = F.expr(f"try_variant_get({_V}, '$.{field}', 'int')")
     text = _string_value(field)
-    text_int = F.when(text.rlike(r"^-?[0-9]+$"), F.expr(f"try_cast(try_variant_get({_V}, '$.{field}', 'string') as int)"))
-    value = (F.when(kind.isNull() | (kind == "VOID"), F.lit(0))
-             .when(kind == "BIGINT", as_int)
-             .when(kind == "STRING", text_int))
-    return value
+    text_int = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return (F.when(kind.isNull() | (kind == "VOID"), F.lit(0))
+            .when(kind == "BIGINT", as_int)
+            .when(kind == "STRING", text_int))
 
 
 def with_decoded_click(df: DataFrame, payload: str = "payload") -> DataFrame:
