@@ -134,7 +134,7 @@ KEYS: dict[str, list[str]] = {
 
 
 def write_keyed(df: DataFrame, path: str, keys: list[str] | None, files: int | None = None) -> None:
-    """Write ``df`` as Parquet; with ``keys``, hash-partitioned and sorted by them.
+    """Write ``df`` as Parquet at ``path`` (which must not exist); with ``keys``, clustered by them.
 
     All rows of a key land in one file, sorted, so a reader filtering on the
     key skips most row groups and a join on the key finds its rows together.
@@ -142,7 +142,7 @@ def write_keyed(df: DataFrame, path: str, keys: list[str] | None, files: int | N
     if keys:
         # Without a fixed count AQE sizes the output files from the data.
         df = (df.repartition(files, *keys) if files else df.repartition(*keys)).sortWithinPartitions(*keys)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def main(argv: list[str] | None = None) -> None:

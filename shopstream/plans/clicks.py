@@ -46,8 +46,9 @@ def write_click_routes(spark: SparkSession, base: str, out_dir: str,
 
     ``<out_dir>/filtered`` and ``<out_dir>/erroneous`` hold clicks in the
     click schema with their record key; ``<out_dir>/dead_letter`` holds key,
-    payload bytes and reason. Returns the records per route, counted by an
-    ``Observation`` while the outputs are written (no extra pass).
+    payload bytes and reason; these folders must not exist yet. Returns the
+    records per route, counted by an ``Observation`` while the outputs are
+    written (no extra pass).
     """
     from pyspark.sql import Observation
 
@@ -58,10 +59,10 @@ def write_click_routes(spark: SparkSession, base: str, out_dir: str,
     try:
         clicks_out = observed.where(F.col("route") != "dead_letter").select(
             "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset")
-        clicks_out.write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/clicks")
+        clicks_out.write.partitionBy("route").parquet(f"{out_dir}/clicks")
         (observed.where(F.col("route") == "dead_letter")
          .select("record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason")
-         .write.mode("overwrite").parquet(f"{out_dir}/dead_letter"))
+         .write.parquet(f"{out_dir}/dead_letter"))
         counts = observation.get
     finally:
         observed.unpersist()

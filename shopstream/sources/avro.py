@@ -14,7 +14,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 CLICK_COLUMNS = [*CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset"]
 
 
-def write_clicks(clicks: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clicks(clicks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write clicks with the click Avro schema (record key and position included)."""
     (clicks.select(*CLICK_COLUMNS).write.mode(mode).format(AVRO_FORMAT)
      .option("avroSchema", CLICK_AVRO_SCHEMA).save(path))

@@ -112,7 +112,7 @@ def run_fraud_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 def read_fraud_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every alert raised, with the micro-batch that raised it."""
-    return read_batches(spark, out_dir)
+    return read_batches(spark, out_dir).distinct()
 
 
 ship_by_value(__name__)

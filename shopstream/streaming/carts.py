@@ -173,7 +173,7 @@ def matched_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir).select(
         "topic_partition", "record_offset", "record_ts", "orderID", "userID", "cartID",
         F.col("state_total").cast("double").alias("orderTotal"), F.col("item").alias("mostExpensiveCartItem"),
-        "batch_id")
+        "batch_id").distinct()
 
 
 def run_high_value_customers(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -209,7 +209,7 @@ def run_high_value_customers(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def high_value_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).drop("batch_id")
+    return read_batches(spark, out_dir).drop("batch_id").distinct()
 
 
 ship_by_value(__name__)

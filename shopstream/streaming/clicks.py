@@ -80,7 +80,7 @@ def run_click_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
 
 def read_click_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, join_path(out_dir, "records")).select(*RECORD_COLS)
+    return read_batches(spark, join_path(out_dir, "records")).select(*RECORD_COLS).distinct()
 
 
 def run_click_routing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -119,7 +119,7 @@ def read_click_routing(spark: SparkSession, out_dir: str) -> DataFrame:
                             *[F.lit(None).cast(good.schema[c].dataType).alias(c) for c in CLICK_FIELDS],
                             "record_key", "record_ts", "topic_partition", "record_offset")
     return good.select("route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition",
-                       "record_offset").unionByName(dead_rows)
+                       "record_offset").unionByName(dead_rows).distinct()
 
 
 def decoded_click_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -151,4 +151,4 @@ def run_sessions_no_grace(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 
 def read_sessions_no_grace(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).drop("batch_id")
+    return read_batches(spark, out_dir).drop("batch_id").distinct()

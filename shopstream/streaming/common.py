@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,12 +25,30 @@ def batch_folder(path: str, batch_id: int) -> str:
     return join_path(path, f"batch_id={batch_id}")
 
 
+def batch_written(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a completed write (its ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(join_path(folder, "_SUCCESS"))
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to its own folder, replacing what an earlier attempt left there."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch to its own folder, once.
+
+    A batch replayed after a failure finds the completed folder of its earlier
+    attempt and leaves it as it is; nothing is ever deleted. A write that
+    failed before completing left no committed files, so the replay appends
+    into the same folder.
+    """
+    folder = batch_folder(path, batch_id)
+    if batch_written(df.sparkSession, folder):
+        return
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_folder(path, batch_id))
+    writer.parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -67,4 +67,4 @@ def merged_article_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, join_path(out_dir, "quarantine")).drop("batch_id")
+    return read_batches(spark, join_path(out_dir, "quarantine")).drop("batch_id").distinct()

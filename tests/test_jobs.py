@@ -25,3 +25,20 @@ def test_runner_resumes_a_stream(spark, tmp_path):
     jobs.main(args)
     from shopstream.streaming.tables import current_user_table
     assert [r["ID"] for r in current_user_table(spark, str(tmp_path / "users"), None).collect()] == ["2"]
+
+
+def test_replayed_batch_writes_nothing_and_outputs_are_never_replaced(spark, tmp_path):
+    import pytest
+
+    from shopstream.streaming.common import read_batches, write_batch
+
+    out = str(tmp_path / "batches")
+    write_batch(spark.range(3), out, 0)
+    write_batch(spark.range(5), out, 0)
+    assert read_batches(spark, out).count() == 3
+    base = write_shop(tmp_path / "t", user_changes=[user(1, "1", "a@x")])
+    target = str(tmp_path / "users")
+    jobs.main(["user_directory", "--tables", str(base), "--out", target])
+    with pytest.raises(Exception):
+        jobs.main(["user_directory", "--tables", str(base), "--out", target])
+    assert spark.read.parquet(target).count() == 1
