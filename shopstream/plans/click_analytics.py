@@ -62,11 +62,17 @@ def burst_messages(spark: SparkSession, base: str, min_copies: int = 2) -> DataF
 
 def shared_ip_user_groups(spark: SparkSession, base: str) -> DataFrame:
     """Users grouped into connected components of shared IP addresses."""
-    c = clicks(spark, base, ["userId", "ip"])
-    comp = connected_components(c.select("userId", "ip"), "userId", "ip")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "component").select(
-        "userId", F.col("component").alias("group_id"), "group_size")
+    ensure_checkpoint_dir(spark)
+    edges = clicks(spark, base, ["userId", "ip"]).select("userId", "ip").distinct().checkpoint()
+    # An address used by one user links nobody; only shared addresses enter the
+    # propagation rounds, and users left without one form groups of their own.
+    sharing = edges.groupBy("ip").agg(F.count(F.lit(1)).alias("_users")).where(F.col("_users") >= 2)
+    comp = connected_components(edges.join(sharing.select("ip"), "ip"), "userId", "ip")
+    users = edges.select("userId").distinct()
+    labelled = users.join(comp, "userId", "left").select(
+        "userId", F.coalesce("component", "userId").alias("group_id"))
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(sizes, "group_id").select("userId", "group_id", "group_size")
 
 
 def hourly_click_counts(spark: SparkSession, base: str) -> DataFrame:
