@@ -8,7 +8,7 @@ from tests.compare import SQL_DIR, diff, duckdb_rows, spark_rows
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
