@@ -1,6 +1,7 @@
 """Command line runner: compute one query over a tables folder and write it out.
 
     python -m shopstream.jobs high_value_customers --tables /data/shop --out /data/reports/hvc
+    python -m shopstream.jobs high_value_customers --tables /data/shop --explain
 
 Streaming jobs run with explicit output and checkpoint folders, so running the
 same command again resumes from the checkpoint and processes only new input:
@@ -149,7 +150,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
-    parser.add_argument("--out", required=True, help="output folder (Parquet)")
+    parser.add_argument("--out", help="output folder (Parquet); must not exist yet")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
     parser.add_argument("--stream", action="store_true", help="run a streaming job until its input is consumed")
@@ -159,6 +161,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, f"shopstream-{args.query}", conf, large_scale=args.large_scale)
+    if args.explain:
+        QUERIES[args.query](spark, args.tables).explain("formatted")
+        return
+    if not args.out:
+        parser.error("--out is required unless --explain is given")
     if args.stream:
         if args.query not in STREAM_JOBS or not args.checkpoint:
             parser.error("--stream needs a streaming query and --checkpoint")
