@@ -61,6 +61,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "article_feed_merge": articles.article_feed_merge,
     "article_feed_quarantine": articles.article_feed_quarantine,
     "feed_id_mismatches": articles.feed_id_mismatches,
+    "article_price_change_impact": articles.article_price_change_impact,
     "price_cart_events": carts.price_cart_events,
     "price_cart_events_asof": carts.price_cart_events_asof,
     "rejected_cart_events": carts.rejected_cart_events,
