@@ -11,7 +11,7 @@ from shopstream.operators.graph import connected_components
 from shopstream.operators.routing import ADMIN_USER
 from shopstream.operators.sampling import keep_with_probability
 from shopstream.operators.sessions import gap_sessions
-from shopstream.plans.inputs import clicks, current_users, distinct_orders
+from shopstream.plans.inputs import clicks, current_users, decoded_clicks, distinct_orders
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import ensure_checkpoint_dir
 
@@ -21,16 +21,16 @@ FRAUD_MIN_CLICKS = 100
 
 def user_click_sessions(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
     """Clicks per user and gap session; every user counts, admin and unknown users included."""
-    c = clicks(spark, base, ["userId", "record_ts"])
-    s = gap_sessions(c, ["userId"], "record_ts", gap_seconds)
+    c = decoded_clicks(spark, base, ["userId", "record_ts"])
+    s = gap_sessions(c, ["userId"], "record_ts", gap_seconds, copies_by=["topic_partition", "record_offset"])
     return s.select("userId", "session_start", "session_end", F.col("rows").alias("clicks"))
 
 
 def fraud_sessions(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
                    min_clicks: int = FRAUD_MIN_CLICKS, admin_user: str = ADMIN_USER) -> DataFrame:
     """Sessions of non-admin users with at least ``min_clicks`` clicks (repeats counted)."""
-    c = clicks(spark, base, ["userId", "record_ts"]).where(F.col("userId") != F.lit(admin_user))
-    s = gap_sessions(c, ["userId"], "record_ts", gap_seconds)
+    c = decoded_clicks(spark, base, ["userId", "record_ts"]).where(F.col("userId") != F.lit(admin_user))
+    s = gap_sessions(c, ["userId"], "record_ts", gap_seconds, copies_by=["topic_partition", "record_offset"])
     return s.where(F.col("rows") >= min_clicks)
 
 

@@ -13,6 +13,16 @@ from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.topics import distinct_records, read_table, spread_narrow_scan
 
 
+def decoded_clicks(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Decodable click rows with ``columns`` and the record id, copies not yet removed.
+
+    For operators that remove copies themselves as part of their own shuffle.
+    """
+    wanted = [*columns, *[c for c in ("topic_partition", "record_offset") if c not in columns]]
+    raw = spread_narrow_scan(read_table(spark, base, "click_records"))
+    return with_decoded_click(raw).where("decoded").select(*wanted)
+
+
 def clicks(spark: SparkSession, base: str, columns: list[str] | None = None,
            materialize: bool = False) -> DataFrame:
     """Distinct decodable clicks with the ten click fields and record metadata.
