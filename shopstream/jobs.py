@@ -51,6 +51,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_top_referrers": click_analytics.approx_top_referrers,
     "stratified_click_sample": click_analytics.stratified_click_sample,
     "click_to_order_conversion": click_analytics.click_to_order_conversion,
+    "session_conversion_funnel": click_analytics.session_conversion_funnel,
     "clicks_with_user": click_analytics.clicks_with_user,
     "daily_active_users": click_analytics.daily_active_users,
     "cart_abandonment_daily": carts.cart_abandonment_daily,

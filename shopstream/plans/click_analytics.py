@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import referrer_host
-from shopstream.functions.timebuckets import utc_day, utc_hour
+from shopstream.functions.timebuckets import MICROS_PER_HOUR, utc_day, utc_hour
 from shopstream.operators.graph import connected_components
+from shopstream.operators.prefix import bucketed_running
 from shopstream.operators.routing import ADMIN_USER
 from shopstream.operators.sampling import keep_with_probability
 from shopstream.operators.sessions import gap_sessions
@@ -206,3 +207,38 @@ def daily_active_users(spark: SparkSession, base: str, lg_config_k: int = 14) ->
         F.count(F.lit(1)).alias("active_hours"))
     return daily.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_users"),
                         "clicks", "active_hours")
+
+
+def session_conversion_funnel(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
+                              order_window_minutes: int = 30, admin_user: str = ADMIN_USER) -> DataFrame:
+    """Per UTC day of a session's start: click sessions and how many led to an order.
+
+    Sessions are the users' 30-second-gap click sessions (admin user left
+    out). An order record is credited to its user's latest session that
+    started at or before it, when it came no later than
+    ``order_window_minutes`` after that session's last click (last-touch
+    attribution). The latest session per order is found by merging sessions
+    and orders into one time line per user and carrying the latest session
+    forward with a bucketed running maximum, so no session is paired with
+    every order.
+    """
+    c = decoded_clicks(spark, base, ["userId", "record_ts"]).where(F.col("userId") != F.lit(admin_user))
+    sessions = gap_sessions(c, ["userId"], "record_ts", gap_seconds,
+                            copies_by=["topic_partition", "record_offset"]).select(
+        "userId", "session_start", "session_end")
+    orders = distinct_orders(spark, base).select(F.col("userID").alias("userId"), "record_ts")
+    line = sessions.select("userId", F.col("session_start").alias("ts"), F.lit(0).alias("_kind"),
+                           F.struct("session_start", "session_end").alias("_session")).unionByName(
+        orders.select("userId", F.col("record_ts").alias("ts"), F.lit(1).alias("_kind"),
+                      F.lit(None).cast("struct<session_start:timestamp,session_end:timestamp>").alias("_session")))
+    running = bucketed_running(line, ["userId"], F.floor(F.unix_micros("ts") / MICROS_PER_HOUR),
+                               ["ts", "_kind"], {"_latest": F.col("_session")}, how="max")
+    window_us = order_window_minutes * 60 * 1_000_000
+    credited = (running.where((F.col("_kind") == 1) & F.col("_latest").isNotNull()
+                              & (F.unix_micros("ts") <= F.unix_micros("_latest.session_end") + F.lit(window_us)))
+                .select("userId", F.col("_latest.session_start").alias("session_start")).distinct()
+                .withColumn("_converted", F.lit(1)))
+    flagged = sessions.join(credited, ["userId", "session_start"], "left")
+    return (flagged.groupBy(utc_day(F.col("session_start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("_converted").alias("converted_sessions"))
+            .withColumn("conversion_rate", F.col("converted_sessions") / F.col("sessions")))

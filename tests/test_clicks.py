@@ -129,3 +129,15 @@ def test_routing_writes_three_outputs_and_counts_them(spark, tmp_path):
     assert sorted((r["route"], r["record_key"]) for r in written.collect()) == [("erroneous", "b"), ("filtered", "a")]
     (dead,) = spark.read.parquet(f"{out}/dead_letter").collect()
     assert bytes(dead["payload"]) == b"{bad" and dead["record_key"] == "c"
+
+
+def test_orders_are_credited_to_the_latest_session_within_the_window(spark, tmp_path):
+    from tests.builders import order
+
+    specs = [(1, 0, "a", click_payload("a", "u")), (2, 10, "b", click_payload("b", "u")),
+             (3, 100, "c", click_payload("c", "u")), (4, 5000, "d", click_payload("d", "u"))]
+    ords = [order(1, "o1", "u", "c1", 200),    # after the second session started: credited to it only
+            order(2, "o2", "u", "c2", 5000 + 1801)]  # more than 30 minutes after the last session
+    base = str(write_shop(tmp_path, click_records=clicks_rows(specs), order_events=ords))
+    (day,) = click_analytics.session_conversion_funnel(spark, base).collect()
+    assert (day["sessions"], day["converted_sessions"]) == (3, 1)
