@@ -81,6 +81,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dedupe_orders": orders.dedupe_orders,
     "user_order_totals": orders.user_order_totals,
     "category_revenue": orders.category_revenue,
+    "basket_value_quantiles": orders.basket_value_quantiles,
     "user_directory": users.user_directory,
     "user_lookup": users.user_lookup,
     "user_changelog_compaction": users.user_changelog_compaction,

@@ -79,3 +79,22 @@ def test_order_propensity_beats_chance_on_held_out_users(spark, data_root):
     _, auc = fit_and_score(frame, [f"log_{c}" for c in logged] + ["known_ip_share", "error_share"],
                            "ordered", ["userId"])
     assert auc is not None and auc > 0.7
+
+
+def test_basket_quantiles_within_rank_bounds(spark, data_root):
+    from shopstream.plans import orders
+
+    base = f"{data_root}/sf0.01"
+    totals = {}
+    for r in orders.order_reductions(spark, base).where(F.col("state_total").isNotNull()).select(
+            F.to_date("record_ts").alias("day"), F.col("state_total").cast("double").alias("t")).collect():
+        totals.setdefault(r["day"], []).append(r["t"])
+    got = orders.basket_value_quantiles(spark, base).collect()
+    assert {r["day"] for r in got} == set(totals)
+    for r in got:
+        values = sorted(totals[r["day"]])
+        n = len(values)
+        assert r["orders"] == n
+        for q, v in [(0.5, r["p50"]), (0.9, r["p90"])]:
+            lo, hi = values.index(v), n - 1 - values[::-1].index(v)
+            assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
