@@ -252,3 +252,18 @@ def test_kafka_records_map_to_the_topic_table_layout(spark):
     (row,) = with_decoded_click(_as_topic_table(raw)).collect()
     assert (row["record_key"], row["topic_partition"], row["record_offset"]) == ("k1", 2, 41)
     assert row["decoded"] and row["userId"] == "7"
+
+
+def test_user_directory_writer_and_explicit_compaction_cutoff(spark, data_root, tmp_path):
+    from shopstream.plans import users
+
+    base = f"{data_root}/sf0.01"
+    current = users.user_directory(spark, base)
+    target = str(tmp_path / "directory")
+    users.write_user_directory(current, target, buckets=4)
+    assert sorted(spark.read.parquet(target).collect()) == sorted(current.collect())
+
+    latest = spark.read.parquet(f"{base}/user_changes.parquet").agg(F.max("record_ts")).first()[0]
+    by_default = sorted(users.user_changelog_compaction(spark, base).collect())
+    assert sorted(users.user_changelog_compaction(spark, base, as_of=latest).collect()) == by_default
+    assert users.user_changelog_compaction(spark, base, as_of="2030-01-01 00:00:00").count() == 0
