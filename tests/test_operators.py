@@ -267,3 +267,18 @@ def test_user_directory_writer_and_explicit_compaction_cutoff(spark, data_root,
     by_default = sorted(users.user_changelog_compaction(spark, base).collect())
     assert sorted(users.user_changelog_compaction(spark, base, as_of=latest).collect()) == by_default
     assert users.user_changelog_compaction(spark, base, as_of="2030-01-01 00:00:00").count() == 0
+
+
+def test_late_records_need_more_than_five_seconds(spark, tmp_path):
+    from shopstream.plans.audits import late_record_report
+    from tests.builders import click_payload, clicks_rows, write_shop
+
+    # Offsets in arrival order; times in seconds. Offset 3 is exactly 5 s behind (not late),
+    # offset 4 is 5.5 s behind (late), offset 5 repeats offset 4 (a copy).
+    specs = [(1, 10, "a", click_payload("a", "1")), (2, 20, "b", click_payload("b", "1")),
+             (3, 15, "c", click_payload("c", "1")), (4, 14.5, "d", click_payload("d", "1")),
+             (4, 14.5, "d", click_payload("d", "1"))]
+    base = str(write_shop(tmp_path, click_records=clicks_rows(specs)))
+    rows = {r["table_name"]: r for r in late_record_report(spark, base).collect()}
+    click = rows["click_records"]
+    assert (click["records"], click["late_records"], click["max_lateness_s"]) == (4, 1, 5.5)
