@@ -8,9 +8,10 @@ which shortens long chains. Rounds repeat until no label changes, so the
 result is exact: every node ends with the smallest id of its component.
 
 All steps are joins and hash aggregates with map-side partial minimums, so a
-value shared by a huge number of nodes is reduced before its shuffle. Each
-round's labels are checkpointed to the shared checkpoint folder to keep the
-lineage short.
+value shared by a huge number of nodes is reduced before its shuffle. Labels only
+ever get smaller, so the rounds end by themselves. Each round writes its two steps
+to the shared checkpoint folder, which keeps the lineage short and lets the
+self-join of the second step read what the first one computed.
 """
 
 from __future__ import annotations
@@ -21,30 +22,21 @@ from pyspark.sql import functions as F
 from shopstream.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str, attribute: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Map every node of ``edges(node, attribute)`` to ``component`` (smallest node id).
-
-    Raises if the labels have not settled after ``max_rounds`` rounds, rather
-    than returning a partial answer.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+def connected_components(edges: DataFrame, node: str, attribute: str) -> DataFrame:
+    """Map every node of ``edges(node, attribute)`` to ``component`` (smallest node id)."""
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(attribute).alias("a")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-
-    for _ in range(max_rounds):
-        per_value = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("vlabel"))
-        spread = e.join(per_value, "a").groupBy("n").agg(F.min("vlabel").alias("spread"))
-        step = labels.join(spread, "n", "left").select(
-            "n", F.least("label", F.coalesce("spread", "label")).alias("label"), F.col("label").alias("previous"))
-        jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.n"), "left")
-                  .select(F.col("s.n").alias("n"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-                          F.col("s.previous").alias("previous")))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = new_labels.select("n", "label")
-        if changed == 0:
+    labels = e.groupBy("n").agg(F.min("n").alias("label"))
+    while True:
+        per_value = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("label"))
+        spread = e.join(per_value, "a").groupBy("n").agg(F.min("label").alias("label")).checkpoint()
+        of_label = spread.select(F.col("n").alias("label"), F.col("label").alias("further"))
+        labels = spread.join(of_label, "label", "left").select("n", F.least("label", "further").alias("label")).checkpoint()
+        if _settled(e, labels):
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def _settled(edges: DataFrame, labels: DataFrame) -> bool:
+    """Whether no attribute value joins two labels any more."""
+    per_value = edges.join(labels, "n").groupBy("a").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return per_value.where(F.col("low") < F.col("high")).isEmpty()
