@@ -70,19 +70,24 @@ def reply_trees(links: DataFrame) -> DataFrame:
 
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role",
                 text: str = "text") -> DataFrame:
-    """Messages in reply order without quotes.
+    """Every message without quotes and its place in the conversation.
 
-    Returns ``conversation``, ``root`` (position of the first message of the reply tree), ``depth``,
+    Sorting by ``conversation``, ``root``, ``depth`` and ``position`` gives the reply order. Returns ``conversation``, ``root`` (position of the first message of the reply tree), ``depth``,
     ``position``, ``reply_to``, ``role``, ``content`` and ``formatted``, the message in chat markup.
     """
+    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+    plain = messages.select(
+        F.col(conversation).alias("c"), F.col(position).alias("p"), F.col(role).alias("r"),
+        F.trim(F.array_join(F.filter(lines, lambda line: ~line.rlike(QUOTE_MARKS)), "\n")).alias("content"),
+        F.exists(lines, lambda line: line.rlike(QUOTE_MARKS)).alias("quotes"))
     trees = reply_trees(reply_links(quoted_lines(messages, conversation, position, text)))
-    own = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: ~line.rlike(QUOTE_MARKS))
-    plain = messages.select(F.col(conversation).alias("c"), F.col(position).alias("p"), F.col(role).alias("r"),
-                            F.trim(F.array_join(own, "\n")).alias("content"))
-    return plain.join(trees, ["c", "p"], "left").select(
+    # A message that quotes nobody starts a tree, whatever the others say, so its text stays where it is.
+    first = plain.where("not quotes").select("*", *[F.lit(None).cast(trees.schema[c].dataType).alias(c)
+                                                    for c in ("reply_to", "root", "depth")])
+    replies = plain.where("quotes").join(trees, ["c", "p"], "left").select(first.columns)
+    return first.unionByName(replies).select(
         F.col("c").alias(conversation), F.coalesce("root", "p").alias("root"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), F.col("p").alias(position), "reply_to",
         F.col("r").alias(role), "content",
         F.concat(F.lit("<|"), F.coalesce("r", F.lit("unknown")), F.lit("|>\n"), F.col("content"), F.lit("\n<|end|>"))
-        .alias("formatted"),
-    ).orderBy(conversation, "root", "depth", position)
+        .alias("formatted"))

@@ -13,7 +13,8 @@ depth and built from the top by Spark, as groups of suffixes that share a prefix
 3. Nodes at full depth with two or more suffixes are the repeats.
 
 Both levels are aggregates with partial results per task, joined back to their suffixes, so a passage that
-a third of all texts share costs one row per task and is never gathered in one place. Prefixes are compared
+a third of all texts share costs one row per task and is never gathered in one place; the shared prefixes
+are written before they are joined back, so that Spark can split the join where one of them is frequent. Prefixes are compared
 by 64-bit hashes; among 10 million surviving suffixes the chance of any wrong match is below one in 100,000.
 
 Copies of a whole text are found first, by a hash of the text, and only one of them enters the tree.
@@ -122,11 +123,11 @@ def repeated_positions(docs: DataFrame, text: str, doc_id: str, length: int) ->
     prefixes = _prefixes(texts, length).checkpoint()
     shared = (prefixes.groupBy("prefix").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
                                              F.max("twice").alias("twice"))
-              .where("a < b or twice").select("prefix"))
+              .where("a < b or twice").select("prefix").checkpoint())
     wanted = (prefixes.join(shared, "prefix").groupBy("text_key").agg(F.collect_set("prefix").alias("prefixes"))
               .join(copies, "text_key"))
     suffixes = _suffixes(texts.join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("first"))), length).checkpoint()
-    nodes = suffixes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    nodes = suffixes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node").checkpoint()
     found = (suffixes.join(nodes, "node").groupBy("text_key")
              .agg(F.sort_array(F.collect_set("position")).alias("positions")))
     return (copies.where("copies").select("text_key", "copies", F.lit(None).cast("array<int>").alias("positions"))
