@@ -5,8 +5,8 @@ BM25 weight of the term in the item as a share of the weight of the whole item,
 contains an item scores 1 and one threshold fits long and short items. Every document is cut into
 passages that overlap by more than the longest item, and every passage is a query. Postings lie in
 blocks that know their largest weight; a query skips each block, and with it most passages outright,
-that cannot lift an item to the threshold. All items above it are retrieved. A document without any of the
-words that an item needs for reaching the threshold is not cut into passages at all.
+that cannot lift an item to the threshold. All items above it are retrieved. Passages without any term of
+the index are not looked at further.
 
 A retrieved item counts only if the passage also holds most of the words of its question and most of
 those of its answer. Without a column of its own, the answer is the second half of the item's text.
@@ -63,8 +63,7 @@ class ItemIndex:
         self.block_most = {t: [max(w[i:i + POSTINGS_PER_BLOCK]) for i in range(0, len(w), POSTINGS_PER_BLOCK)]
                            for t, w in self.weights.items()}
         self.most = {t: max(w) for t, w in self.weights.items()}
-        self.words = {w for t in self.items for w in t}
-        self.signs = self._signs()
+        self.short = any(len(t) < TERM_WORDS for t in self.items)
 
     @staticmethod
     def terms(words: list[str]) -> list[tuple]:
@@ -72,26 +71,6 @@ class ItemIndex:
             return [tuple(words)]
         return list(zip(*[words[i:] for i in range(TERM_WORDS)]))
 
-    def _signs(self) -> set[str]:
-        """Words of which every text that reaches the threshold of any item holds at least one.
-
-        For each item, its longest words whose terms together weigh too much to be missed.
-        """
-        terms_of: dict[int, list[tuple[tuple, float]]] = defaultdict(list)
-        for t, items in self.items.items():
-            for n, w in zip(items, self.weights[t]):
-                terms_of[n].append((t, w))
-        signs = set()
-        for terms in terms_of.values():
-            missing = sum(w for _, w in terms)
-            for word in sorted({w for t, _ in terms for w in t}, key=lambda w: (-len(w), w)):
-                if missing < self.threshold - 1e-6:
-                    break
-                signs.add(word)
-                missing -= sum(w for t, w in terms if word in t)
-                terms = [(t, w) for t, w in terms if word not in t]
-        return signs
-
     def search(self, terms: set[tuple]) -> list[int]:
         """Numbers of all items whose score for ``terms`` reaches the threshold, by block-max WAND."""
         least = self.threshold - 1e-9
@@ -137,15 +116,12 @@ class ItemIndex:
     def find(self, text: str | None) -> list[int]:
         """Sorted ids of the items contained in ``text``."""
         words = WORD.findall(text.lower()) if text else []
-        if self.signs.isdisjoint(words):
+        listed = self.items
+        if not words or not self.short and listed.keys().isdisjoint(zip(words, words[1:], words[2:])):
             return []
-        listed, known = self.items, self.words
-        hits = []
-        if len(words) < TERM_WORDS or self.longest < TERM_WORDS or any(len(t) < TERM_WORDS for t in listed):
-            hits = [i for i in range(len(words)) for n in range(1, TERM_WORDS) if tuple(words[i:i + n]) in listed]
-        flags = [w in known for w in words]
-        hits += [i for i, ok in enumerate(zip(flags, flags[1:], flags[2:]))
-                 if ok == (True, True, True) and tuple(words[i:i + TERM_WORDS]) in listed]
+        hits = [i for i, t in enumerate(zip(words, words[1:], words[2:])) if t in listed]
+        if self.short:
+            hits += [i for i in range(len(words)) for n in range(1, TERM_WORDS) if tuple(words[i:i + n]) in listed]
         matched = set()
         stride = max(self.longest, TERM_WORDS)
         for start in sorted({s for i in hits for s in (i // stride * stride, (i // stride - 1) * stride) if s >= 0}):
