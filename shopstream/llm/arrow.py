@@ -22,6 +22,13 @@ def without(columns: list[str], new: list[str]) -> list[str]:
     return [c for c in columns if c.lower() not in replaced]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts exist as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
               function: Callable[[list, pa.RecordBatch], dict[str, list]], binary: bool = False) -> DataFrame:
     """``keep`` columns of ``df`` plus the columns named in ``schema``, computed from ``text``.
@@ -36,7 +43,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
     kept = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             new = function(batch.column(batch.num_columns - 1).to_pylist(), batch)
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(new[n]) for n in names],

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrow import map_texts
+from shopstream.llm.arrow import map_texts, small_batches
 from shopstream.llm.holdout import sampled
 from shopstream.session import ship_by_value
 
@@ -72,7 +72,7 @@ def _document_frequencies(texts: DataFrame, text: str) -> tuple[np.ndarray, int]
     """In how many texts each dimension occurs, and the number of texts; adds up one row per task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(DIMENSIONS + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for t in batch.column(0).to_pylist():
                 seen[:-1] += ngram_counts(t or "") > 0
                 seen[-1] += 1

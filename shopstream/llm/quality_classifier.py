@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrow import map_texts
+from shopstream.llm.arrow import map_texts, small_batches
 from shopstream.llm.holdout import sampled
 from shopstream.session import ship_by_value
 
@@ -85,7 +85,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
         total = np.zeros((BUCKETS, DIMENSIONS))
-        for batch in batches:
+        for batch in small_batches(batches):
             words = [buckets.value.of(t) for t in batch.column(0).to_pylist()]
             if sum(map(len, words)):
                 documents = np.repeat(np.arange(len(words)), list(map(len, words)))

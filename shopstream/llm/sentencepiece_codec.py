@@ -19,6 +19,7 @@ import hashlib
 import heapq
 import re
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from shopstream.llm.arrow import map_texts
@@ -26,7 +27,7 @@ from shopstream.session import ship_by_value
 
 BLANK = "▁"  # stands for a blank inside pieces
 UNKNOWN = -1
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 250_000
 MAX_REMEMBERED_CHARS = 48
 
 
@@ -178,10 +179,10 @@ def encode_and_decode(docs: DataFrame, model_file: str, text: str = "text", keep
             return {"n_tokens": [r[0] for r in rows], "ids_sha256": [sha(r[1]) for r in rows],
                     "decoded_sha256": [sha(r[2]) for r in rows]}
         return {"n_tokens": [r[0] for r in rows], "decoded": [r[2] for r in rows],
-                "ids": [[int(i) for i in r[1].split(",")] if r[1] else [] for r in rows]}
+                "ids": [np.fromstring(r[1], np.int32, sep=",") for r in rows]}
 
     schema = ("n_tokens bigint, ids_sha256 string, decoded_sha256 string" if digests_only
-              else "n_tokens bigint, ids array<bigint>, decoded string")
+              else "n_tokens bigint, ids array<int>, decoded string")
     return map_texts(docs, text, keep, schema, encode)
 
 

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrow import column, map_texts
+from shopstream.llm.arrow import column, map_texts, small_batches
 from shopstream.session import ensure_checkpoint_dir, ship_by_value
 
 GROUP = 8
@@ -74,7 +74,7 @@ def least_groups(groups: np.ndarray, length: int) -> np.ndarray:
 def _prefixes(texts: DataFrame, length: int) -> DataFrame:
     """``prefix``, ``text_key`` and whether the text holds the prefix's last words ``twice``; texts as ``text``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prefixes, keys, twice = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = text.split()
@@ -96,7 +96,7 @@ def _prefixes(texts: DataFrame, length: int) -> DataFrame:
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     """``node``, ``text_key`` and ``position`` of the suffixes whose prefix is in the text's list of ``prefixes``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, keys, positions = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             wanted = batch.column(2)
             for i, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from shopstream.llm.arrow import map_texts
 from shopstream.session import ship_by_value
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 250_000
 MAX_REMEMBERED_CHARS = 48
 
 
