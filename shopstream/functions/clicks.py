@@ -29,11 +29,11 @@ _TEXT = "_click_text"
 def _field_type(field: str) -> Column:
     # JSON type name of one field: STRING, BIGINT, BOOLEAN, VOID (json null),
     # DECIMAL/DOUBLE, OBJECT, ARRAY; SQL NULL when the field is absent.
-    return F.expr(f"schema_of_variant(variant_get({_V}, '$.{field}'))")
+    return F.expr(f"schema_of_variant(variant_get({_V}, '$[0].{field}'))")
 
 
 def _string_value(field: str) -> Column:
-    return F.expr(f"try_variant_get({_V}, '$.{field}', 'string')")
+    return F.expr(f"try_variant_get({_V}, '$[0].{field}', 'string')")
 
 
 def _int_value(field: str) -> Column:
@@ -43,7 +43,7 @@ def _int_value(field: str) -> Column:
     outside 32 bits, other JSON types) gives null, which fails the decode.
     """
     kind = _field_type(field)
-    as_int = F.expr(f"try_variant_get({_V}, '$.{field}', 'int')")
+    as_int = F.expr(f"try_variant_get({_V}, '$[0].{field}', 'int')")
     text = _string_value(field)
     text_int = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
     return (F.when(kind.isNull() | (kind == "VOID"), F.lit(0))
@@ -51,20 +51,34 @@ def _int_value(field: str) -> Column:
             .when(kind == "STRING", text_int))
 
 
+def _with_parsed_object(df: DataFrame, payload: str) -> DataFrame:
+    """Add the payload's text and its JSON object as a variant, null unless it is exactly one object.
+
+    The parser ignores what follows a complete value. The text is therefore parsed as the first of two
+    array elements, the second being its own hash, which no text can contain: anything that ends the
+    array early or adds elements shows.
+    """
+    # A field that occurs twice is no error, also in sessions that this library did not set up.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    out = df.withColumn(_TEXT, F.col(payload).cast("string"))
+    wrapped = f"concat('[', {_TEXT}, ',', cast(xxhash64({_TEXT}) as string), ']')"
+    parsed = F.when(F.expr(f"is_valid_utf8({_TEXT})") & F.col(_TEXT).rlike(r"^[ \t\r\n]*\{"),
+                    F.expr(f"try_parse_json({wrapped})"))
+    # The variant comes out of a one-element explode so that filters on the
+    # decoded fields stay above it: a filter pushed below a projection would
+    # repeat the whole parse inside its condition.
+    out = out.withColumn(_V, F.explode(F.array(parsed)))
+    whole = F.expr(f"try_variant_get({_V}, '$[1]', 'bigint') = xxhash64({_TEXT}) and variant_get({_V}, '$[2]') is null")
+    return out.withColumn(_V, F.when(whole, F.col(_V)))
+
+
 def with_decoded_click(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the ten click fields, ``decoded`` (boolean) and ``reason`` (text or null).
 
     For rows that do not decode the click fields are null and ``reason`` names
     the first failed check.
     """
-    text = F.col(payload).cast("string")
-    trimmed = F.trim(text)
-    parsed = F.when(F.expr(f"is_valid_utf8({_TEXT})") & trimmed.startswith("{") & trimmed.endswith("}"),
-                    F.expr(f"try_parse_json({_TEXT})"))
-    # The variant comes out of a one-element explode so that filters on the
-    # decoded fields stay above it: a filter pushed below a projection would
-    # repeat the whole parse inside its condition.
-    out = df.withColumn(_TEXT, text).withColumn(_V, F.explode(F.array(parsed)))
+    out = _with_parsed_object(df, payload)
 
     checks: list[tuple[Column, str]] = [
         (F.col(payload).isNull(), "null payload"),
@@ -95,7 +109,7 @@ def with_decoded_click(df: DataFrame, payload: str = "payload") -> DataFrame:
         **{f: _string_value(f) for f in REQUIRED_STRINGS + OPTIONAL_STRINGS},
         "status": ints["status"],
         "bytes": ints["bytes"],
-        "knownIp": F.coalesce(F.expr(f"try_variant_get({_V}, '$.knownIp', 'boolean')"), F.lit(False)),
+        "knownIp": F.coalesce(F.expr(f"try_variant_get({_V}, '$[0].knownIp', 'boolean')"), F.lit(False)),
     }
     for field in CLICK_FIELDS:
         out = out.withColumn(field, F.when(ok, values[field]))
@@ -104,11 +118,5 @@ def with_decoded_click(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 def with_payload_user_id(df: DataFrame, payload: str = "payload", out: str = "userId") -> DataFrame:
     """Add ``out``: the string userId of a JSON-object payload, else null."""
-    text = F.col(payload).cast("string")
-    trimmed = F.trim(text)
-    df = df.withColumn("_v_user", F.when(
-        F.expr(f"is_valid_utf8(cast({payload} as string))") & trimmed.startswith("{") & trimmed.endswith("}"),
-        F.expr(f"try_parse_json(cast({payload} as string))")))
-    kind = F.expr("schema_of_variant(variant_get(_v_user, '$.userId'))")
-    value = F.expr("try_variant_get(_v_user, '$.userId', 'string')")
-    return df.withColumn(out, F.when(kind == "STRING", value)).drop("_v_user")
+    df = _with_parsed_object(df, payload)
+    return df.withColumn(out, F.when(_field_type("userId") == "STRING", _string_value("userId"))).drop(_V, _TEXT)

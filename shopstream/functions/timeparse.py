@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # YYYY-MM-DD, 'T' or one blank, hh:mm:ss, optional fraction, then 'Z',
 # a +hh:mm / -hh:mm offset, or nothing (read as UTC).
 ISO_TIMESTAMP = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-                 r"(Z|[+-]\d{2}:\d{2})?$")
+                 r"(Z|[+-]\d{2}:\d{2})?\z")
 
 
 def parse_iso_timestamp(text: Column) -> Column:

@@ -20,6 +20,7 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.plans import articles, audits, carts, click_analytics, clicks, models, orders, streams, users
 from shopstream.session import build_session
@@ -54,6 +55,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_conversion_funnel": click_analytics.session_conversion_funnel,
     "clicks_with_user": click_analytics.clicks_with_user,
     "daily_active_users": click_analytics.daily_active_users,
+    "returning_users": click_analytics.returning_users,
     "cart_abandonment_daily": carts.cart_abandonment_daily,
     "article_catalog": articles.article_catalog,
     "article_price_history": articles.article_price_history,
@@ -140,12 +142,12 @@ KEYS: dict[str, list[str]] = {
 def write_keyed(df: DataFrame, path: str, keys: list[str] | None, files: int | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` (which must not exist); with ``keys``, clustered by them.
 
-    All rows of a key land in one file, sorted, so a reader filtering on the
-    key skips most row groups and a join on the key finds its rows together.
+    Rows of a key lie together, sorted, so a reader filtering on the key skips
+    most row groups; a key too frequent for one file is spread over several.
     """
     if keys:
         # Without a fixed count AQE sizes the output files from the data.
-        df = (df.repartition(files, *keys) if files else df.repartition(*keys)).sortWithinPartitions(*keys)
+        df = (df.repartition(files, *keys) if files else df.hint("rebalance", *map(F.col, keys))).sortWithinPartitions(*keys)
     df.write.parquet(path)
 
 
@@ -154,7 +156,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", choices=sorted(QUERIES))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="output folder (Parquet); must not exist yet")
-    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan of the result; queries that write intermediates "
+                             "or stream run these parts first")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
     parser.add_argument("--stream", action="store_true", help="run a streaming job until its input is consumed")

@@ -1,15 +1,9 @@
-"""Pairs of articles added to the same carts, without enumerating pairs of big carts.
+"""Pairs of articles added to the same carts.
 
-Support pruning comes first: an article in fewer than ``min_carts`` carts can
-be in no frequent pair. Carts are then split by size. Pairs are enumerated
-only inside light carts (at most ``heavy_cart`` articles, so at most
-``heavy_cart^2/2`` pairs each). A heavy cart adds to the count of a pair only
-through a membership test: for every pair seen in a light cart, the heavy
-carts holding both articles are found by two joins on ``(article, cart)``.
-Pairs that co-occur only in heavy carts are found by intersecting heavy
-carts pairwise (few, since a heavy cart holds many rows) and pairing within
-each intersection, which only yields pairs that are in the result. The counts
-are exact.
+Support pruning comes first: an article in fewer than ``min_carts`` carts can be in no frequent pair.
+The rest is one self-join of the distinct (cart, article) rows on the cart, counted with partial
+results per task. A cart holds each article of the catalog at most once, so its pairs are bounded by
+the catalog, and a big cart is split by the join like any skewed key.
 """
 
 from __future__ import annotations
@@ -19,11 +13,8 @@ from pyspark.sql import functions as F
 
 from shopstream.session import ensure_checkpoint_dir
 
-HEAVY_CART_ARTICLES = 200
 
-
-def frequent_pairs(cart_articles: DataFrame, min_carts: int = 2,
-                   heavy_cart: int = HEAVY_CART_ARTICLES) -> DataFrame:
+def frequent_pairs(cart_articles: DataFrame, min_carts: int = 2) -> DataFrame:
     """``(article_a, article_b, carts)`` for pairs held by at least ``min_carts`` carts.
 
     ``cart_articles`` has columns ``cartID`` and ``articleID``.
@@ -31,37 +22,8 @@ def frequent_pairs(cart_articles: DataFrame, min_carts: int = 2,
     ensure_checkpoint_dir(cart_articles.sparkSession)
     ca = cart_articles.select("cartID", "articleID").distinct()
     support = ca.groupBy("articleID").agg(F.count(F.lit(1)).alias("_support"))
-    ca = ca.join(support.where(F.col("_support") >= min_carts), "articleID").select("cartID", "articleID")
-    sizes = ca.groupBy("cartID").agg(F.count(F.lit(1)).alias("_size"))
-    # Every branch below reads these memberships; they are written once.
-    ca = ca.join(sizes, "cartID").checkpoint()
-    light = ca.where(F.col("_size") <= heavy_cart).select("cartID", "articleID")
-    heavy = ca.where(F.col("_size") > heavy_cart).select("cartID", "articleID")
-
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = (a.join(b, (F.col("a.cartID") == F.col("b.cartID")) & (F.col("a.articleID") < F.col("b.articleID")))
-                   .groupBy(F.col("a.articleID").alias("article_a"), F.col("b.articleID").alias("article_b"))
-                   .agg(F.count(F.lit(1)).alias("light_carts"))).checkpoint()
-
-    ha, hb = heavy.alias("ha"), heavy.alias("hb")
-    in_heavy = (light_pairs.join(ha, F.col("article_a") == F.col("ha.articleID"))
-                .join(hb, (F.col("article_b") == F.col("hb.articleID")) & (F.col("ha.cartID") == F.col("hb.cartID")))
-                .groupBy("article_a", "article_b").agg(F.count(F.lit(1)).alias("heavy_carts")))
-    seen = (light_pairs.join(in_heavy, ["article_a", "article_b"], "left")
-            .select("article_a", "article_b",
-                    (F.col("light_carts") + F.coalesce("heavy_carts", F.lit(0))).alias("carts")))
-
-    # Pairs found in no light cart: intersect heavy carts pairwise.
-    x, y = heavy.alias("x"), heavy.alias("y")
-    shared = (x.join(y, (F.col("x.articleID") == F.col("y.articleID")) & (F.col("x.cartID") < F.col("y.cartID")))
-              .select(F.col("x.cartID").alias("c1"), F.col("y.cartID").alias("c2"), F.col("x.articleID").alias("art")))
-    s1, s2 = shared.alias("s1"), shared.alias("s2")
-    heavy_pairs = (s1.join(s2, (F.col("s1.c1") == F.col("s2.c1")) & (F.col("s1.c2") == F.col("s2.c2"))
-                           & (F.col("s1.art") < F.col("s2.art")))
-                   .select(F.col("s1.art").alias("article_a"), F.col("s2.art").alias("article_b")).distinct()
-                   .join(light_pairs.select("article_a", "article_b"), ["article_a", "article_b"], "left_anti"))
-    h1, h2 = heavy.alias("h1"), heavy.alias("h2")
-    heavy_counts = (heavy_pairs.join(h1, F.col("article_a") == F.col("h1.articleID"))
-                    .join(h2, (F.col("article_b") == F.col("h2.articleID")) & (F.col("h1.cartID") == F.col("h2.cartID")))
-                    .groupBy("article_a", "article_b").agg(F.count(F.lit(1)).alias("carts")))
-    return seen.unionByName(heavy_counts).where(F.col("carts") >= min_carts)
+    ca = ca.join(support.where(F.col("_support") >= min_carts), "articleID").select("cartID", "articleID").checkpoint()
+    a, b = ca.alias("a"), ca.alias("b")
+    return (a.join(b, (F.col("a.cartID") == F.col("b.cartID")) & (F.col("a.articleID") < F.col("b.articleID")))
+            .groupBy(F.col("a.articleID").alias("article_a"), F.col("b.articleID").alias("article_b"))
+            .agg(F.count(F.lit(1)).alias("carts")).where(F.col("carts") >= min_carts))

@@ -31,13 +31,6 @@ def current_rows(df: DataFrame, id_col: str, key: str = "record_key") -> DataFra
     return latest_by_key(df, key).where(F.col(id_col).isNotNull())
 
 
-def next_in_key(col: str, key: str = "record_key",
-                order: tuple[str, ...] = ("record_offset", "topic_partition")) -> Column:
-    """Value of ``col`` in the key's next record (by offset)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return F.lead(col).over(w)
-
-
 def compact_changelog(df: DataFrame, as_of: Column, retention_seconds: int,
                       key: str = "record_key") -> DataFrame:
     """Last record per key (tombstones included) no older than ``as_of - retention``."""

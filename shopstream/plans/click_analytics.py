@@ -15,6 +15,7 @@ from shopstream.operators.sessions import gap_sessions
 from shopstream.plans.inputs import clicks, current_users, decoded_clicks, distinct_orders
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import ensure_checkpoint_dir
+from shopstream.sources.topics import distinct_records, read_table
 
 SESSION_GAP_SECONDS = 30
 FRAUD_MIN_CLICKS = 100
@@ -242,3 +243,21 @@ def session_conversion_funnel(spark: SparkSession, base: str, gap_seconds: float
     return (flagged.groupBy(utc_day(F.col("session_start")).alias("day"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.count("_converted").alias("converted_sessions"))
             .withColumn("conversion_rate", F.col("converted_sessions") / F.col("sessions")))
+
+
+def returning_users(spark: SparkSession, base: str, absence_days: int = 7) -> DataFrame:
+    """Per UTC day: users who clicked again after at least ``absence_days`` days without a click.
+
+    Clicks of the web shop and of the app count alike. Each user's clicks are first reduced to the first
+    and last one of a day, so a user with millions of clicks brings a few rows to the comparison.
+    """
+    app = distinct_records(read_table(spark, base, "app_clicks").select("userId", "record_ts", "topic_partition",
+                                                                        "record_offset"))
+    both = clicks(spark, base, ["userId", "record_ts"]).select("userId", "record_ts").unionByName(
+        app.select("userId", "record_ts")).where(F.col("userId").isNotNull())
+    days = both.groupBy("userId", utc_day(F.col("record_ts")).alias("day")).agg(
+        F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("userId").orderBy("day"))
+    absence = F.unix_micros("first") - F.unix_micros(before)
+    return (days.withColumn("absence", absence).where(F.col("absence") >= absence_days * 86_400_000_000)
+            .groupBy("day").agg(F.count(F.lit(1)).alias("returning_users")))

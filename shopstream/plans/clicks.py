@@ -10,7 +10,7 @@ from shopstream.plans.inputs import clicks
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import new_work_dir
 from shopstream.sources import avro
-from shopstream.sources.topics import distinct_records, read_table, spread_narrow_scan
+from shopstream.sources.topics import distinct_records, read_table
 
 RECORD_COLS = ["topic_partition", "record_offset", "record_ts", "record_key", "payload"]
 
@@ -27,7 +27,7 @@ def parse_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 def dead_letter_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Records that do not decode, with key and payload bytes unchanged and a reason."""
-    routed = route_clicks(spread_narrow_scan(read_table(spark, base, "click_records")))
+    routed = route_clicks(read_table(spark, base, "click_records"))
     bad = routed.where(F.col("route") == "dead_letter").select(
         "record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason")
     return distinct_records(bad)
@@ -35,7 +35,7 @@ def dead_letter_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 def click_routing(spark: SparkSession, base: str, admin_user: str = ADMIN_USER) -> DataFrame:
     """Every record once with its route: filtered, erroneous (admin user) or dead_letter."""
-    routed = route_clicks(spread_narrow_scan(read_table(spark, base, "click_records")), admin_user)
+    routed = route_clicks(read_table(spark, base, "click_records"), admin_user)
     return distinct_records(routed.select(
         "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset"))
 
@@ -52,7 +52,7 @@ def write_click_routes(spark: SparkSession, base: str, out_dir: str,
     """
     from pyspark.sql import Observation
 
-    routed = distinct_records(route_clicks(spread_narrow_scan(read_table(spark, base, "click_records")), admin_user))
+    routed = distinct_records(route_clicks(read_table(spark, base, "click_records"), admin_user))
     observation = Observation("click_routes")
     observed = routed.observe(observation, *[F.sum(F.when(F.col("route") == r, 1).otherwise(0)).alias(r)
                                              for r in ROUTES]).persist()
@@ -71,7 +71,8 @@ def write_click_routes(spark: SparkSession, base: str, out_dir: str,
 
 def click_ingest_metrics(spark: SparkSession, base: str, admin_user: str = ADMIN_USER) -> DataFrame:
     """Records per route, with 0 for a route that no record takes."""
-    routed = click_routing(spark, base, admin_user)
+    routed = distinct_records(route_clicks(read_table(spark, base, "click_records"), admin_user).select(
+        "route", "topic_partition", "record_offset"))
     counts = routed.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
     all_routes = spark.createDataFrame([(r,) for r in ROUTES], "route string")
     return all_routes.join(F.broadcast(counts), "route", "left").select(

@@ -10,7 +10,7 @@ from shopstream.operators import carts, orders
 from shopstream.operators.tables import current_rows
 from shopstream.schemas import CLICK_FIELDS, USER_FIELDS
 from shopstream.session import ensure_checkpoint_dir
-from shopstream.sources.topics import distinct_records, read_table, spread_narrow_scan
+from shopstream.sources.topics import distinct_records, read_table
 
 
 def decoded_clicks(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
@@ -19,7 +19,7 @@ def decoded_clicks(spark: SparkSession, base: str, columns: list[str]) -> DataFr
     For operators that remove copies themselves as part of their own shuffle.
     """
     wanted = [*columns, *[c for c in ("topic_partition", "record_offset") if c not in columns]]
-    raw = spread_narrow_scan(read_table(spark, base, "click_records"))
+    raw = read_table(spark, base, "click_records")
     return with_decoded_click(raw).where("decoded").select(*wanted)
 
 
@@ -36,7 +36,7 @@ def clicks(spark: SparkSession, base: str, columns: list[str] | None = None,
     for c in ("topic_partition", "record_offset"):
         if c not in wanted:
             wanted = [*wanted, c]
-    decoded = with_decoded_click(spread_narrow_scan(read_table(spark, base, "click_records")))
+    decoded = with_decoded_click(read_table(spark, base, "click_records"))
     out = distinct_records(decoded.where("decoded").select(*wanted))
     if materialize:
         ensure_checkpoint_dir(spark)

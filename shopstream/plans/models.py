@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,13 @@ def _click_features(c: DataFrame, gap_seconds: float) -> DataFrame:
     return per_user.join(sessions, "userId")
 
 
-def _cart_activity(spark: SparkSession, base: str, orders: DataFrame) -> DataFrame:
-    """Per user: orders and the cart events of the carts they ordered."""
+def _cart_activity(spark: SparkSession, base: str, orders: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+    """Per user: orders and the cart events (those ``before`` a time, if given) of the carts they ordered."""
     carts = orders.select("userID", "cartID").distinct()
-    events = distinct_records(read_table(spark, base, "cart_events").select(
+    events = read_table(spark, base, "cart_events")
+    if before is not None:
+        events = events.where(F.col("record_ts") < before)
+    events = distinct_records(events.select(
         "topic_partition", "record_offset", "cartID", "changeType"))
     per_cart = events.groupBy("cartID").agg(
         F.count(F.when(F.col("changeType") == "ADDED", 1)).alias("adds"),
@@ -110,7 +115,7 @@ def order_propensity_frame(spark: SparkSession, base: str, horizon_days: int = 2
     before = all_clicks.where(F.col("record_ts") < cutoff)
     click_f = _click_features(before, gap_seconds)
     orders = distinct_orders(spark, base)
-    cart_f = _cart_activity(spark, base, orders.where(F.col("record_ts") < cutoff)).withColumnRenamed(
+    cart_f = _cart_activity(spark, base, orders.where(F.col("record_ts") < cutoff), cutoff).withColumnRenamed(
         "userID", "userId")
     label = (orders.where(F.col("record_ts") >= cutoff).select(F.col("userID").alias("userId")).distinct()
              .withColumn("ordered", F.lit(True)))

@@ -95,10 +95,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions of ``module_name`` by value when Spark sends them to Python workers.
 

@@ -37,31 +37,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Hash-partition ``df`` by record id when it arrives in fewer splits than the cluster has cores.
-
-    A small topic table in one file (one row group) is read by a single task,
-    which then does all of the per-row decoding. Spreading it by record id
-    keeps every core busy, and a later ``distinct_records`` reuses this
-    partitioning instead of shuffling again. Inputs that already have enough
-    splits, as any large table does, are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *RECORD_ID)
-    return df
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic table as a stream of files in ``base_dir``.
+    """Read a topic table as a stream of files.
 
-    Files whose name is ``<name>.parquet`` (or ``<name>-*.parquet`` for later
-    appended segments) are picked up in arrival order.
+    ``<name>.parquet`` may be a file or a folder of part files; later appended segments are named
+    ``<name>-*.parquet``. Files are picked up in the order in which they appeared.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = join_path(base_dir, f"{name}*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(path)

@@ -42,7 +42,11 @@ def run_cart_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     carts = priced.groupBy("cartID").agg(F.collect_set(entry).alias("_events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.array_sort("_events")
+        # An event read again after a catalog change is in the set twice, with two prices.
+        events = F.array_sort("_events")
+        ordered = F.filter(events, lambda e, i: ~F.coalesce(
+            (F.get(events, i - 1)["record_offset"] == e["record_offset"])
+            & (F.get(events, i - 1)["topic_partition"] == e["topic_partition"]), F.lit(False)))
         signed = F.transform(ordered, lambda e: F.when(e["changeType"] == "ADDED", e["price"].cast(MONEY)).when(
             e["changeType"] == "REMOVED", -e["price"].cast(MONEY)))
         known = F.filter(signed, lambda x: x.isNotNull())

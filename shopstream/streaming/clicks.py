@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,73 +9,30 @@ from shopstream.functions.clicks import with_decoded_click
 from shopstream.operators.routing import ADMIN_USER, route_clicks
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import join_path
-from shopstream.sources.topics import spread_narrow_scan, stream_table
-from shopstream.streaming.common import batch_folder, foreach_batch, read_batches, run_available, write_batch
+from shopstream.sources.topics import stream_table
+from shopstream.streaming.common import read_batches, run_available, write_batch
 
 RECORD_COLS = ["topic_partition", "record_offset", "record_ts", "record_key", "payload"]
 
 
-MARKS_SCHEMA = "topic_partition int, max_offset long"
+def new_record_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The click topic with every record once, however late or out of order its copies arrive.
 
-
-def _high_water_marks(spark: SparkSession, progress: str, batch_id: int) -> DataFrame:
-    """Greatest delivered offset per partition after batch ``batch_id - 1``.
-
-    Every batch writes the cumulative marks, so only the previous batch's
-    folder is read: one row per topic partition, however old the stream is.
+    The stream's state remembers the id of every record; keep it in RocksDB for large topics
+    (``session.LARGE_SCALE_CONF`` does).
     """
-    if batch_id == 0:
-        return spark.createDataFrame([], MARKS_SCHEMA)
-    try:
-        return spark.read.schema(MARKS_SCHEMA).parquet(batch_folder(progress, batch_id - 1))
-    except AnalysisException:
-        # Fall back to every earlier folder if the previous one is missing.
-        try:
-            marks = read_batches(spark, progress, f"{MARKS_SCHEMA}, batch_id long")
-        except AnalysisException:
-            return spark.createDataFrame([], MARKS_SCHEMA)
-        return marks.where(F.col("batch_id") < batch_id).groupBy("topic_partition").agg(
-            F.max("max_offset").alias("max_offset"))
-
-
-def new_records(batch: DataFrame, batch_id: int, progress: str) -> tuple[DataFrame, DataFrame]:
-    """Records of ``batch`` not delivered before, and the marks of earlier batches.
-
-    A topic partition is read in offset order, so a record is new when its
-    offset is above the partition's high-water mark of earlier batches; copies
-    inside the batch are removed by a distinct over the row. The marks table
-    has one row per topic partition, so it is broadcast.
-    """
-    spark = batch.sparkSession
-    marks = _high_water_marks(spark, progress, batch_id)
-    fresh = (spread_narrow_scan(batch).distinct()
-             .join(F.broadcast(marks), "topic_partition", "left")
-             .where(F.col("max_offset").isNull() | (F.col("record_offset") > F.col("max_offset")))
-             .drop("max_offset"))
-    return fresh, marks
-
-
-def _write_progress(fresh: DataFrame, marks: DataFrame, marks_path: str, batch_id: int) -> None:
-    """Write the cumulative marks after this batch (earlier marks plus this batch's offsets)."""
-    now = fresh.groupBy("topic_partition").agg(F.max("record_offset").alias("max_offset"))
-    cumulative = marks.unionByName(now).groupBy("topic_partition").agg(F.max("max_offset").alias("max_offset"))
-    write_batch(cumulative.coalesce(1), marks_path, batch_id)
+    stream = stream_table(spark, source_dir, "click_records", max_files_per_trigger).select(*RECORD_COLS)
+    return stream.dropDuplicates(["topic_partition", "record_offset"])
 
 
 def run_click_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Deliver every click record once to ``out_dir/records``, also across restarts."""
-    records_path, marks_path = join_path(out_dir, "records"), join_path(out_dir, "_marks")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh, marks = new_records(batch.select(*RECORD_COLS), batch_id, marks_path)
-        fresh = fresh.persist()
-        write_batch(fresh, records_path, batch_id)
-        _write_progress(fresh, marks, marks_path, batch_id)
-        fresh.unpersist()
+        write_batch(batch, join_path(out_dir, "records"), batch_id)
 
-    stream = stream_table(spark, source_dir, "click_records", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(foreach_batch(handle)), checkpoint)
+    records = new_record_stream(spark, source_dir, max_files_per_trigger)
+    run_available(records.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_click_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -93,22 +49,19 @@ def run_click_routing(spark: SparkSession, source_dir: str, out_dir: str, checkp
     """
     clicks_path = join_path(out_dir, "clicks")
     dead_path = join_path(out_dir, "dead_letter")
-    marks_path = join_path(out_dir, "_marks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh, marks = new_records(batch, batch_id, marks_path)
-        routed = route_clicks(fresh, admin_user).persist()
+        routed = route_clicks(batch, admin_user).persist()
         good = routed.where(F.col("route") != "dead_letter").select(
             "route", *CLICK_FIELDS, "record_key", "record_ts", "topic_partition", "record_offset")
         write_batch(good, clicks_path, batch_id, ["route"])
         write_batch(routed.where(F.col("route") == "dead_letter").select(
             "record_key", "payload", "topic_partition", "record_offset", "record_ts", "reason"), dead_path, batch_id)
-        _write_progress(routed, marks, marks_path, batch_id)
         routed.unpersist()
 
-    stream = stream_table(spark, source_dir, "click_records", max_files_per_trigger)
-    counted = stream.observe("click_records_in", F.count(F.lit(1)).alias("rows"))
-    run_available(counted.writeStream.foreachBatch(foreach_batch(handle)), checkpoint)
+    records = new_record_stream(spark, source_dir, max_files_per_trigger)
+    counted = records.observe("click_records_in", F.count(F.lit(1)).alias("rows"))
+    run_available(counted.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_click_routing(spark: SparkSession, out_dir: str) -> DataFrame:

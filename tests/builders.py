@@ -16,6 +16,8 @@ ADDRESS = pa.struct([("street", pa.string()), ("houseNr", pa.string()), ("zipCod
 SCHEMAS = {
     "click_records": pa.schema([("record_offset", pa.int64()), ("topic_partition", pa.int32()), ("record_ts", TS),
                                 ("record_key", pa.string()), ("payload", pa.binary())]),
+    "app_clicks": pa.schema([("record_offset", pa.int64()), ("topic_partition", pa.int32()), ("record_ts", TS),
+                             ("record_key", pa.string()), ("userId", pa.string())]),
     "cart_events": pa.schema([("record_offset", pa.int64()), ("topic_partition", pa.int32()), ("record_ts", TS),
                               ("record_key", pa.string()), ("cartID", pa.string()), ("articleID", pa.string()),
                               ("changeType", pa.string())]),

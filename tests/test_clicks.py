@@ -5,12 +5,12 @@ import json
 from pyspark.sql import functions as F
 
 from shopstream.plans import click_analytics, clicks
-from tests.builders import click_payload, clicks_rows, write_shop
+from tests.builders import at, click_payload, clicks_rows, write_shop
 
-CORRECT = {"clickId": "1", "userId": "1001", "ip": "169.156.89.232", "knownIp": True, "request": "PATCH",
-           "status": 201, "bytes": 1833002309, "productId": "1", "referrer": "www.reggie-upton.info",
-           "userAgent": "Mozilla/5.0"}
-ADMIN = {**CORRECT, "clickId": "101010", "userId": "9000"}
+# Made-up clicks of a customer and of the admin user.
+CORRECT = {"clickId": "c1", "userId": "17", "ip": "10.1.2.3", "knownIp": True, "request": "GET", "status": 200,
+           "bytes": 512, "productId": "5", "referrer": "shop.example.com", "userAgent": "test"}
+ADMIN = {**CORRECT, "clickId": "c2", "userId": "9000"}
 
 
 def _tables(tmp_path, specs):
@@ -141,3 +141,24 @@ def test_orders_are_credited_to_the_latest_session_within_the_window(spark, tmp_
     base = str(write_shop(tmp_path, click_records=clicks_rows(specs), order_events=ords))
     (day,) = click_analytics.session_conversion_funnel(spark, base).collect()
     assert (day["sessions"], day["converted_sessions"]) == (3, 1)
+
+
+def test_a_payload_must_hold_exactly_one_object(spark, tmp_path):
+    # Made-up payloads around one valid click.
+    good = click_payload("a", "7").decode()
+    accepted = [good, f" \t\n{good}\r\n", good[:-1] + ', "x": 1, "x": 2}']
+    refused = [good + good, f"{good},{good}", f"{good} junk}}", f"{good}][{good}", f'{good}, "x": {good}', f"[{good}]", "{}"]
+    base = _tables(tmp_path, [(i, i, "k", p.encode()) for i, p in enumerate(accepted + refused)])
+    got = {r["record_offset"] for r in clicks.parse_clicks(spark, base).collect()}
+    assert got == set(range(len(accepted)))
+
+
+def test_returning_users(spark, tmp_path):
+    week = 7 * 86400
+    web = clicks_rows([(1, week, "k", click_payload("a", "exact")), (2, week - 1, "k", click_payload("b", "early")),
+                       (3, week + 5, "k", click_payload("c", "exact")), (4, week, "k", click_payload("d", "new"))])
+    app = [dict(record_offset=i, topic_partition=0, record_ts=at(s), record_key=u, userId=u)
+           for i, (u, s) in enumerate([("exact", 0), ("early", 0), ("gone", 0), ("app", 10), ("app", week + 20)])]
+    base = str(write_shop(tmp_path, click_records=web, app_clicks=app + app[:2]))
+    rows = click_analytics.returning_users(spark, base).collect()
+    assert [(str(r["day"]), r["returning_users"]) for r in rows] == [("2026-03-09", 2)]

@@ -78,7 +78,7 @@ def test_components_equal_union_find(spark):
     assert {r["u"]: r["component"] for r in got} == want
 
 
-def test_frequent_pairs_equal_brute_force_with_heavy_carts(spark):
+def test_frequent_pairs_equal_brute_force_with_big_carts(spark):
     rng = random.Random(2)
     rows = [(f"c{c}", f"a{rng.randrange(12):02d}") for c in range(40) for _ in range(rng.randrange(1, 5))]
     rows += [("big1", f"a{i:02d}") for i in range(12)] + [("big2", f"a{i:02d}") for i in range(0, 12, 2)]
@@ -91,7 +91,7 @@ def test_frequent_pairs_equal_brute_force_with_heavy_carts(spark):
             counts[p] = counts.get(p, 0) + 1
     want = {p: n for p, n in counts.items() if n >= 2}
     df = spark.createDataFrame(rows, "cartID string, articleID string")
-    got = frequent_pairs(df, 2, heavy_cart=5).collect()
+    got = frequent_pairs(df, 2).collect()
     assert {(r[0], r[1]): r[2] for r in got} == want
 
 

@@ -1,7 +1,7 @@
 """Cart and order semantics on hand-computed cases (prices A=10, B=25, C=25, D=20, Z=0)."""
 
 from shopstream.plans import carts, orders
-from tests.builders import article, cart_event, order, write_shop
+from tests.builders import article, cart_event, click_payload, clicks_rows, order, write_shop
 
 CATALOG = [article(1, "A", 10.0), article(2, "B", 25.0), article(3, "C", 25.0), article(4, "D", 20.0),
            article(5, "Z", 0.0), article(6, "G", 5.0), article(7, "G", None)]
@@ -84,3 +84,17 @@ def test_net_quantities_and_revenue_use_first_order_record(spark, tmp_path):
     assert (rev["units"], rev["revenue"]) == (2, 20.0)
     (tot,) = orders.user_order_totals(spark, base).collect()
     assert (tot["orders"], tot["spend"]) == (1, 20.0)
+
+
+def test_later_cart_events_and_repeated_orders_change_nothing(spark, tmp_path):
+    from shopstream.plans.models import order_propensity_frame
+
+    day = 86400
+    web = clicks_rows([(1, 0, "k", click_payload("a", "u")), (2, 5 * day, "k", click_payload("b", "u"))])
+    events = [cart_event(1, "c", "A", "ADDED", 10)]
+    later = [cart_event(i, "c", "A", "ADDED", 4 * day + i) for i in range(2, 9)]
+    orders_ = [order(1, "o", "u", "c", 20), order(2, "o", "u", "c", 25)]
+    base = str(write_shop(tmp_path, click_records=web, article_changes=[article(1, "A", 10.0)],
+                          cart_events=events + later, order_events=orders_))
+    assert order_propensity_frame(spark, base).collect()[0]["cart_adds"] == 1
+    assert [r["orders"] for r in orders.basket_value_quantiles(spark, base).collect()] == [1]

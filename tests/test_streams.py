@@ -159,3 +159,29 @@ def test_order_matching_skips_unknown_prices_like_batch(spark, tmp_path):
         "topic_partition", "record_offset", "record_ts", "orderID", "userID", "orderTotal").collect())
     assert [g[:6] for g in got] == want
     assert [g[6] for g in got] == [("A", 10.0), None]
+
+
+def test_streams_read_folders_and_deliver_lower_offsets_that_come_later(spark, tmp_path):
+    rows = clicks_rows([(i, i, f"k{i}", click_payload(f"c{i}", "1")) for i in range(12)])
+    source, whole = tmp_path / "stream", tmp_path / "batch"
+    folder = source / "click_records.parquet"
+    write_table(folder, "click_records", rows[6:9], "part-0.parquet")
+    write_table(folder, "click_records", rows[9:], "part-1.parquet")
+    write_shop(whole, click_records=rows)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_clicks.run_click_dedup(spark, str(source), out, ckpt)
+    write_table(folder, "click_records", rows[:7], "part-2.parquet")  # offset 6 again, 0 to 5 for the first time
+    stream_clicks.run_click_dedup(spark, str(source), out, ckpt)
+    got = canonical(stream_clicks.read_click_dedup(spark, out).collect())
+    assert got == canonical(clicks.read_click_records(spark, str(whole)).collect()) and len(got) == 12
+
+
+def test_cart_totals_stream_counts_a_record_once_after_a_price_change(spark, tmp_path):
+    source = write_shop(tmp_path / "shop", article_changes=[article(1, "A", 10.0)], cart_events=[cart_event(1, "c", "A", "ADDED", 1)])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_carts.run_cart_totals(spark, str(source), out, ckpt)
+    write_table(source, "article_changes", [article(2, "A", 12.0)])
+    write_table(source, "cart_events", [cart_event(1, "c", "A", "ADDED", 1)], "cart_events-0002.parquet")
+    stream_carts.run_cart_totals(spark, str(source), out, ckpt)
+    row = stream_carts.cart_totals_table(spark, out).collect()[0]
+    assert len(row["CartItems"]) == 1 and row["cartPrice"] in (10.0, 12.0)
