@@ -71,11 +71,20 @@ def least_groups(groups: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(groups[:len(groups) - (reach - span)], groups[reach - span:])
 
 
+def _lists(key: list[int], **columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per text with a list for each of ``columns``."""
+    arrays = [pa.array(key, pa.int64())]
+    for values in columns.values():
+        offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+        arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))))
+    return pa.RecordBatch.from_arrays(arrays, names=["text_key", *columns])
+
+
 def _prefixes(texts: DataFrame, length: int) -> DataFrame:
-    """``prefix``, ``text_key`` and whether the text holds the prefix's last words ``twice``; texts as ``text``."""
+    """Per text its ``prefix`` hashes, and whether it holds the last words of each of them ``twice``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            prefixes, keys, twice = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            keys, prefixes, twice = [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = text.split()
                 if len(words) < length:
@@ -84,32 +93,38 @@ def _prefixes(texts: DataFrame, length: int) -> DataFrame:
                 ordered = np.sort(groups)
                 repeated = ordered[1:][ordered[1:] == ordered[:-1]]
                 found = np.unique(least_groups(groups, length))
+                keys.append(key)
                 prefixes.append(found.view(np.int64))
-                keys.append(np.full(len(found), key))
                 twice.append(np.isin(found, repeated) if len(repeated) else np.zeros(len(found), bool))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (prefixes, keys, twice)],
-                                             names=["prefix", "text_key", "twice"])
+            if keys:
+                yield _lists(keys, prefix=prefixes, twice=twice)
 
-    return texts.select("text_key", "text").mapInArrow(find, "prefix bigint, text_key bigint, twice boolean")
+    return texts.select("text_key", "text").mapInArrow(
+        find, "text_key bigint, prefix array<bigint>, twice array<boolean>")
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """``node``, ``text_key`` and ``position`` of the suffixes whose prefix is in the text's list of ``prefixes``."""
+    """Per text the ``node`` and ``position`` of the suffixes whose prefix is in its list of ``prefixes``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            nodes, keys, positions = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            wanted = batch.column(2)
-            for i, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            nodes, positions = [], []
+            keys, wanted = batch.column(0).to_pylist(), batch.column(2)
+            for i, text in enumerate(batch.column(1).to_pylist()):
                 hashes = word_hashes(text.split())
                 shared = wanted[i].values.to_numpy().view(np.uint64)
                 at = np.flatnonzero(np.isin(least_groups(window_hashes(hashes, GROUP), length), shared))
                 nodes.append(window_hashes(hashes, length)[at].view(np.int64))
-                keys.append(np.full(len(at), key))
                 positions.append(at.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (nodes, keys, positions)],
-                                             names=["node", "text_key", "position"])
+            if keys:
+                yield _lists(keys, node=nodes, position=positions)
+
+    return texts.select("text_key", "text", "prefixes").mapInArrow(
+        find, "text_key bigint, node array<bigint>, position array<int>")
+
 
-    return texts.select("text_key", "text", "prefixes").mapInArrow(find, "node bigint, text_key bigint, position int")
+def _rows(lists: DataFrame, *columns: str) -> DataFrame:
+    """The entries of the lists as rows. Written as lists they take a third of the space."""
+    return lists.select("text_key", F.explode(F.arrays_zip(*columns)).alias("e")).select("text_key", "e.*")
 
 
 def repeated_positions(docs: DataFrame, text: str, doc_id: str, length: int) -> DataFrame:
@@ -120,13 +135,14 @@ def repeated_positions(docs: DataFrame, text: str, doc_id: str, length: int) ->
         F.xxhash64(text).alias("text_key"), F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
     copies = texts.groupBy("text_key").agg(F.min("id").alias("first"), (F.count("*") > 1).alias("copies")).checkpoint()
 
-    prefixes = _prefixes(texts, length).checkpoint()
+    prefixes = _rows(_prefixes(texts, length).checkpoint(), "prefix", "twice")
     shared = (prefixes.groupBy("prefix").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
                                              F.max("twice").alias("twice"))
               .where("a < b or twice").select("prefix").checkpoint())
     wanted = (prefixes.join(shared, "prefix").groupBy("text_key").agg(F.collect_set("prefix").alias("prefixes"))
               .join(copies, "text_key"))
-    suffixes = _suffixes(texts.join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("first"))), length).checkpoint()
+    chosen = texts.join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("first")))
+    suffixes = _rows(_suffixes(chosen, length).checkpoint(), "node", "position")
     nodes = suffixes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node").checkpoint()
     found = (suffixes.join(nodes, "node").groupBy("text_key")
              .agg(F.sort_array(F.collect_set("position")).alias("positions")))
