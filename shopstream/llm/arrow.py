@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from shopstream.session import ship_by_value
 
+# Arrow types of new columns. Without them a batch of nulls or empty lists would get a type of its own.
+TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
+         "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -37,7 +41,8 @@ def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
     the batch of kept columns, and returns one list or array per new column. A new column replaces a
     kept one of the same name.
     """
-    names = [part.split()[0].strip("`") for part in schema.split(", ")]
+    types = {name: TYPES[kind] for name, kind in (part.split() for part in schema.split(", "))}
+    names = list(types)
     source = df.select(*[column(c) for c in without(keep, names)],
                        column(text).cast("binary" if binary else "string").alias("__text"))
     kept = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
@@ -46,7 +51,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
         for batch in small_batches(batches):
             new = function(batch.column(batch.num_columns - 1).to_pylist(), batch)
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(new[n]) for n in names],
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(new[n], types[n]) for n in names],
                                              names=batch.schema.names[:-1] + names)
 
     return source.mapInArrow(run, f"{kept}, {schema}" if kept else schema)
