@@ -212,6 +212,23 @@ def test_learned_models_on_held_out_documents(spark):
     assert sum((r["score"] >= 0.5) == (r["quality"] == 1) for r in scores) >= 0.95 * len(scores)
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    model = language_id.train(docs, ~held_out("doc_id"))
+    rng = random.Random(6)
+    unlearned = [
+        "Nel mezzo del cammin di nostra vita mi ritrovai per una selva oscura, che la diritta via era smarrita. Quanto a "
+        "dir qual era è cosa dura questa selva selvaggia e aspra e forte.",
+        "Litwo, ojczyzno moja, ty jesteś jak zdrowie; ile cię trzeba cenić, ten tylko się dowie, kto cię stracił.",
+        "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.",
+        "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)),
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(100))]
+    assert [t for t in unlearned if not model.predict(t)[2]] == []
+    kept = language_id.identify(docs.where(held_out("doc_id")), model, keep=["doc_id"]).groupBy("rejected").count().collect()
+    kept = {r["rejected"]: r["count"] for r in kept}
+    assert kept.get(True, 0) <= 0.01 * kept[False]
+
+
 def test_models_on_odd_and_empty_tables(spark, docs):
     none = docs.limit(0)
     labelled = docs.withColumn("lang", F.lit("xx"))
