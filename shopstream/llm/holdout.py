@@ -16,4 +16,5 @@ def held_out(doc_id: str) -> Column:
 
 def sampled(key: str, share: float) -> Column:
     """True for about ``share`` of the keys, always the same ones and independent of the held-out fold."""
-    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < int(share * 1_000_000)
+    # The hash is compared over its whole range, so that any table gets a sample of the expected size.
+    return F.xxhash64(F.col(key).cast("string")).cast("double") <= F.lit((2 * share - 1) * 2.0 ** 63)

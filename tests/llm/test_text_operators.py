@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import (decontamination, html_extraction, language_id, quality_classifier, quality_rules, quote_linking,
                             sentencepiece_codec, simhash, substring_dedup, token_counts)
-from shopstream.llm.holdout import held_out
+from shopstream.llm.holdout import held_out, sampled
 from shopstream.llm.queries import piece_model
 
 ODD = [None, "", " ", "\n\n", "one", "one one one one", "x" * 5000, "é 漢字 🙂 ▁ \t\tend", " lead  and   trail ", "a\x00b"]
@@ -212,6 +212,12 @@ def test_learned_models_on_held_out_documents(spark):
     assert sum((r["score"] >= 0.5) == (r["quality"] == 1) for r in scores) >= 0.95 * len(scores)
 
 
+def test_samples_have_the_expected_size_for_any_share(spark):
+    ids = spark.range(20_000_000)
+    sizes = ids.select(*[F.count_if(sampled("id", share)).alias(str(share)) for share in (5e-7, 2.5e-6, 0.25, 1.0)]).first()
+    assert 2 <= sizes[0] <= 25 and 25 <= sizes[1] <= 80 and abs(sizes[2] - 5_000_000) < 10_000 and sizes[3] == 20_000_000
+
+
 def test_texts_in_unlearned_languages_are_rejected(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     model = language_id.train(docs, ~held_out("doc_id"))
