@@ -12,7 +12,8 @@ A retrieved item counts only if the passage also holds most of the words of its
 those of its answer. Without a column of its own, the answer is the second half of the item's text.
 
 The index is built from blocks of items of bounded size, which are applied to the documents one
-after the other, so any number of items can be searched for. Words are compared in lower case and
+after the other, so any number of items can be searched for. Term frequencies and lengths are counted
+over all items first, so an item scores the same in whichever block it lies. Words are compared in lower case and
 without punctuation. Null and empty documents match nothing; items without words are ignored, and
 items shorter than three words are one term.
 """
@@ -24,13 +25,15 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrow import column, map_texts, without
-from shopstream.session import ship_by_value
+from shopstream.llm.arrow import column, map_texts, small_batches, without
+from shopstream.session import ensure_checkpoint_dir, ship_by_value
 
 WORD = re.compile(r"\w+")
 TERM_WORDS = 3
@@ -38,23 +41,51 @@ POSTINGS_PER_BLOCK = 64
 K1, B = 1.2, 0.75
 
 
+def item_terms(words: list[str]) -> list[tuple]:
+    """The runs of words that an item is found by."""
+    if len(words) < TERM_WORDS:
+        return [tuple(words)]
+    return list(zip(*[words[i:] for i in range(TERM_WORDS)]))
+
+
+@dataclass
+class ItemStatistics:
+    """What the weight of a term depends on besides its own item."""
+    items: int                    # number of items with words
+    mean_terms: float             # different terms of an item on average
+    longest: int                  # words of the longest item
+    found_in: dict[tuple, int]    # number of items that hold a term; 1 for terms not listed
+
+    @classmethod
+    def of(cls, split: list[list[str]]) -> "ItemStatistics":
+        terms = [set(item_terms(words)) for words in split]
+        return cls(len(split), sum(map(len, terms)) / max(1, len(terms)), max(map(len, split), default=0),
+                   Counter(t for found in terms for t in found))
+
+
 class ItemIndex:
-    """BM25 index of test items given as (id, question, answer)."""
+    """BM25 index of test items given as (id, question, answer).
+
+    ``statistics`` are those of all items if these are only some of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float, overlap: float):
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float, overlap: float,
+                 statistics: ItemStatistics | None = None):
         self.threshold, self.overlap = threshold, overlap
         split = [(i, WORD.findall(q.lower()), WORD.findall(a.lower())) for i, q, a in items]
         split = [x for x in split if x[1] or x[2]]
+        whole = statistics or ItemStatistics.of([q + a for _, q, a in split])
         self.ids = [i for i, _, _ in split]
         self.parts = [(frozenset(q), frozenset(a)) for _, q, a in split]
-        self.longest = max((len(q) + len(a) for _, q, a in split), default=0)
-        terms = [Counter(self.terms(q + a)) for _, q, a in split]
-        found_in = Counter(t for counts in terms for t in counts)
-        mean = sum(map(len, terms)) / max(1, len(terms))
+        self.longest = whole.longest
+        terms = [Counter(item_terms(q + a)) for _, q, a in split]
         postings: dict[tuple, list[tuple[int, float]]] = defaultdict(list)
         for n, counts in enumerate(terms):
-            weights = {t: math.log(1 + (len(terms) - found_in[t] + 0.5) / (found_in[t] + 0.5))
-                       * times * (K1 + 1) / (times + K1 * (1 - B + B * len(counts) / mean)) for t, times in counts.items()}
+            weights = {}
+            for t, times in counts.items():
+                found_in = whole.found_in.get(t, 1)
+                weights[t] = (math.log(1 + (whole.items - found_in + 0.5) / (found_in + 0.5))
+                              * times * (K1 + 1) / (times + K1 * (1 - B + B * len(counts) / whole.mean_terms)))
             total = sum(weights.values())
             for t, w in weights.items():
                 postings[t].append((n, w / total))
@@ -65,12 +96,6 @@ class ItemIndex:
         self.most = {t: max(w) for t, w in self.weights.items()}
         self.short = any(len(t) < TERM_WORDS for t in self.items)
 
-    @staticmethod
-    def terms(words: list[str]) -> list[tuple]:
-        if len(words) < TERM_WORDS:
-            return [tuple(words)]
-        return list(zip(*[words[i:] for i in range(TERM_WORDS)]))
-
     def search(self, terms: set[tuple]) -> list[int]:
         """Numbers of all items whose score for ``terms`` reaches the threshold, by block-max WAND."""
         least = self.threshold - 1e-9
@@ -140,6 +165,31 @@ def _blocks(items: DataFrame, size: int) -> Iterator[list[tuple[int, str, str]]]
         yield block
 
 
+def _count_terms(items: DataFrame) -> tuple[DataFrame, ItemStatistics]:
+    """How many items hold each ``term`` of more than one (``n``), and the statistics without single terms."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            found = [w for q, a in texts if (w := WORD.findall((q or "").lower()) + WORD.findall((a or "").lower()))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([sorted({" ".join(t) for t in item_terms(w)}) for w in found], pa.list_(pa.string())),
+                 pa.array([len(w) for w in found], pa.int64())], names=["terms", "words"])
+
+    ensure_checkpoint_dir(items.sparkSession)
+    terms = items.mapInArrow(split, "terms array<string>, words bigint")
+    whole = terms.agg(F.count("*"), F.avg(F.size("terms")), F.max("words")).first()
+    shared = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).where("n > 1")
+    return shared.checkpoint(), ItemStatistics(whole[0], whole[1] or 0.0, whole[2] or 0, {})
+
+
+def _block_statistics(block: list[tuple[int, str, str]], shared: DataFrame, whole: ItemStatistics) -> ItemStatistics:
+    """Statistics of all items with the frequencies of the terms in one block."""
+    own = {" ".join(t) for _, q, a in block for t in item_terms(WORD.findall(q.lower()) + WORD.findall(a.lower()))}
+    listed = shared.sparkSession.createDataFrame(pa.table({"term": pa.array(own, pa.string())}))
+    found = shared.join(F.broadcast(listed), "term", "left_semi").collect()
+    return replace(whole, found_in={tuple(r["term"].split(" ")): r["n"] for r in found})
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
                          item_id: str = "item_id", question: str = "text", answer: str | None = None,
                          threshold: float = 0.5, overlap: float = 0.7, items_per_block: int = 20_000) -> DataFrame:
@@ -155,8 +205,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
         F.col(item_id).cast("bigint"), *parts)
     found = docs.select(*[column(c) for c in without(keep, ["benchmark_items"])], column(text).alias("__query"),
                         F.array().cast("array<bigint>").alias("benchmark_items"))
+    shared, whole = _count_terms(asked)
     for block in _blocks(asked, items_per_block):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, threshold, overlap))
+        statistics = _block_statistics(block, shared, whole)
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, threshold, overlap, statistics))
         found = _apply(found, index)
     return found.drop("__query")
 

@@ -148,6 +148,18 @@ def test_leaked_items_are_found_by_the_index_and_no_others(spark, docs):
         assert {r["doc_id"]: r["benchmark_items"] for r in got} == {1: [1], 2: [], 3: []}
 
 
+def test_items_with_shared_wording_match_alike_in_any_block(spark):
+    rng = random.Random(7)
+    instruction = words(rng, 35, 10_000)
+    items = [(i, f"{instruction} {words(rng, 5, 10_000)}") for i in range(41)] + [(41, words(rng, 60, 10_000)), (42, "")]
+    rows = [(1, f"before {instruction} after"), (2, f"before {items[40][1]} after"), (3, f"{items[41][1]} {items[3][1]}")]
+    for size in (20, 100):
+        got = decontamination.find_benchmark_items(
+            spark.createDataFrame(rows, "doc_id bigint, text string"),
+            spark.createDataFrame(items, "item_id bigint, text string").coalesce(1), items_per_block=size).collect()
+        assert {r["doc_id"]: r["benchmark_items"] for r in got} == {1: [], 2: [40], 3: [3, 41]}
+
+
 def test_batches_without_any_match_or_text(spark):
     rows = spark.createDataFrame([(i, None if i < 600 else f"text {i}") for i in range(1300)], "doc_id bigint, text string").coalesce(1)
     benchmark = spark.createDataFrame([(1, "text 1200")], "item_id bigint, text string")
