@@ -5,6 +5,8 @@ elements around it; its costs for calling the block boilerplate or content becom
 towards the two terminals of a flow network. Neighbouring blocks, and blocks under one parent
 element, are joined by edges whose capacity falls with their distance in the document tree, so a
 block of doubtful kind follows its surroundings. The minimum cut is the cheapest labelling.
+Names of elements and classes only shift the costs: long prose in a part labelled as a sidebar stays,
+and a list of links inside an article goes.
 
 Character references are decoded, white space inside a block becomes one blank, and the content
 blocks are joined by line breaks in page order. A line break element counts as white space.
@@ -30,6 +32,9 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+# Labels such as "has-sidebar" name what is beside or inside a part, not the part.
+BESIDES = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
+
 # Elements whose text is never shown as part of a page's prose.
 HIDDEN = frozenset("script style noscript template iframe object svg math canvas audio video select textarea button "
                    "title datalist".split())
@@ -53,6 +58,10 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 CLOSE = 1.0       # capacity between blocks of one parent
 FADE = 0.5        # factor for each further level to the common ancestor
+BORDER = 0.25     # factor between parts that are marked differently
+
+# Log odds that a marked part adds to its blocks.
+CONTENT, MIXED, BOILERPLATE = 2.5, -2.0, -6.0
 
 
 @dataclass(slots=True)
@@ -60,8 +69,7 @@ class Element:
     tag: str
     parent: "Element | None"
     depth: int
-    in_boilerplate: bool
-    in_content: bool
+    mark: float       # log odds by the labels around it
 
 
 @dataclass(slots=True)
@@ -79,18 +87,29 @@ def open_element(tag: str, attributes: str, parent: Element) -> Element:
     words = set()
     if attributes:
         for groups in NAMES.findall(attributes):
-            words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(groups)).lower()))
-    boilerplate = (tag in BOILERPLATE_ELEMENTS or not words.isdisjoint(BOILERPLATE_WORDS)
-                   or not parent.in_content and (tag == "header" or not words.isdisjoint(HEADER_WORDS)))
-    # The labels of the whole page say nothing about its parts.
-    boilerplate = boilerplate and tag not in ("html", "body", "article", "main")
-    return Element(tag, parent, parent.depth + 1, parent.in_boilerplate or boilerplate,
-                   parent.in_content or tag in CONTENT_ELEMENTS or not words.isdisjoint(CONTENT_WORDS))
+            names = re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(groups)).lower()
+            words.update(re.split(r"[^a-z]+", BESIDES.sub(" ", names)))
+    return Element(tag, parent, parent.depth + 1, marked(tag, words, parent.mark))
+
+
+def marked(tag: str, words: set[str], outer: float) -> float:
+    """The mark of an element with these words in its labels, inside a part marked ``outer``."""
+    if tag in ("html", "body"):  # the labels of the whole page say nothing about its parts
+        return outer
+    content = not words.isdisjoint(CONTENT_WORDS)
+    boilerplate = not words.isdisjoint(BOILERPLATE_WORDS) or outer <= 0 and not words.isdisjoint(HEADER_WORDS)
+    if tag in CONTENT_ELEMENTS:  # an article ends an outer mark, unless it is a comment or a teaser
+        return outer if boilerplate and not content and outer < 0 else CONTENT
+    if tag in BOILERPLATE_ELEMENTS or tag == "header" and outer <= 0 or boilerplate and not content:
+        return BOILERPLATE
+    if boilerplate:  # as in "content has-sidebar", but also in "post-comments"
+        return min(outer, MIXED)
+    return CONTENT if content and outer > BOILERPLATE else outer
 
 
 def read_blocks(page: str) -> list[Block]:
     """The page's text blocks in order."""
-    root = current = Element("", None, 0, False, False)
+    root = current = Element("", None, 0, 0.0)
     blocks: list[Block] = []
     block, links, at, end = Block(root), 0, 0, len(page)
     while at < end:
@@ -137,30 +156,24 @@ def content_score(block: Block, text: str) -> float:
     """Log odds that a block is content: a linear model of its text and its surroundings."""
     words = text.count(" ") + 1
     linked = block.linked / len(text)
-    score = 0.3 + 0.12 * min(words, 30) - 3.0 * min(linked, 1.0)
+    score = 0.3 + 0.12 * min(words, 60) - 5.0 * min(linked, 1.0) + block.element.mark
     if text[-1] in ".!?:;…\"'”)":
         score += 0.5
-    if block.element.in_content:
-        score += 5.0
     if block.element.tag in ("h1", "h2", "h3"):
-        score += 0.5
-    if block.element.in_boilerplate:
-        score -= 16.0
+        score += 1.5
     return score
 
 
 def closeness(a: Element, b: Element) -> float:
-    """Capacity of the edge between blocks of two elements; none across the border of a marked part."""
-    if a.in_boilerplate != b.in_boilerplate or a.in_content != b.in_content:
-        return 0.0
-    steps = 0
+    """Capacity of the edge between blocks of two elements, weaker across the border of a marked part."""
+    steps, most = 0, CLOSE if a.mark == b.mark else CLOSE * BORDER
     while a is not b and steps < 12:
         if a.depth >= b.depth:
             a = a.parent
         else:
             b = b.parent
         steps += 1
-    return CLOSE * FADE ** max(0, steps - 2)
+    return most * FADE ** max(0, steps - 2)
 
 
 def minimum_cut(content_cost: list[float], boilerplate_cost: list[float],

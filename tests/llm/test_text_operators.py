@@ -194,6 +194,20 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in got} == {1: "A & B\nFirst words.\nSecond.", 2: "", 3: "", 4: ""}
 
 
+def test_text_and_links_outweigh_labels():
+    long = " ".join(f"The river ran past house number {i} and on to the sea." for i in range(6))
+    prose = f"<h1>The river</h1><p>{long}</p><p>It was cold.</p><p>{long}</p>"
+    text = f"The river\n{long}\nIt was cold.\n{long}"
+    menu = "<nav><a href=/>Home</a></nav>"
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Other story {i}</a></li>" for i in range(8)) + "</ul>"
+    for page in (f'<div class="content has-sidebar">{prose}</div>', f'<div class="elementor-widget-theme-post-content">{prose}</div>',
+                 f'<div class="has-sidebar"><article>{prose}</article></div>', f'<div class="has-sidebar">{prose}</div>',
+                 f"<article>{prose}{links}</article>", f"<main>{links}{prose}</main>",
+                 f'<article>{prose}<div class="ad">Buy this now.</div></article><div class="comments"><article class="comment">'
+                 "<p>I liked this text a lot.</p></article></div>"):
+        assert html_extraction.main_text(f"<body>{menu}{page}<footer>All rights reserved.</footer></body>") == text
+
+
 def test_quotes_are_linked_through_levels(spark):
     rows = [(1, 0, "a", "Where is it?\nI need it."), (1, 1, "b", "> Where is it?\nOver there."), (1, 2, "c", "Me too."),
             (1, 3, "a", "> > where is IT\n> Over there.\nThanks."), (1, 4, "d", "> never said\nHm."), (2, 0, "a", "> Over there.\nNo."),
