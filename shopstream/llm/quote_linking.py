@@ -1,8 +1,8 @@
 """Rebuild conversations from messages that quote each other.
 
 Quoted lines start with one ``>`` per level. The text of each line is normalised (lower case, letters
-and digits only) and hashed. A quoted line belongs to the first message of the same conversation that
-holds it unquoted, if that message is earlier. A message answers the one that most of its quotes of the
+and digits only) and hashed. A quoted line belongs to the latest earlier message of the same conversation
+that holds it unquoted. A message answers the one that most of its quotes of the
 lowest linked level belong to; of equal ones the latest. Messages thus form reply trees, and their order
 is by tree, then by distance from its first message, then by time, so that every reply follows what it
 answers. The returned text has no quotes.
@@ -16,12 +16,13 @@ sharing conversation and position count as one sender's message in several rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.session import ensure_checkpoint_dir
 
 QUOTE_MARKS = r"^(\s*>)+"
+POSITIONS_PER_BUCKET = 256
 
 
 def _level(line: Column) -> Column:
@@ -41,11 +42,43 @@ def quoted_lines(messages: DataFrame, conversation: str, position: str, text: st
             .select("c", "p", "level", F.xxhash64("words").alias("hash")))
 
 
+def latest_holders(quotes: DataFrame, lines: DataFrame) -> DataFrame:
+    """``quotes`` with the latest earlier message that holds the line ``hash`` unquoted as ``source``.
+
+    Positions are divided into buckets. Each bucket is searched on its own and hands its last holder on,
+    so a line that recurs all over a long conversation is spread over many tasks.
+    """
+    bucket = F.floor(F.col("p") / POSITIONS_PER_BUCKET).alias("bucket")
+    keys = quotes.select("c", "hash").distinct()
+    holders = (lines.where("level = 0").select("c", "p", "hash").distinct().join(keys, ["c", "hash"], "left_semi")
+               .select("c", "hash", bucket, "p", F.col("p").alias("held")))
+    events = quotes.select("c", "hash", bucket, "p", "level", "n").unionByName(holders, allowMissingColumns=True)
+    # A message does not answer itself: at one position quotes come before holders.
+    inside = (Window.partitionBy("c", "hash", "bucket").orderBy("p", F.col("held").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("c", "hash").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy("c", "hash", "bucket").agg(F.max("held").alias("held"))
+               .select("c", "hash", "bucket", F.max("held").over(earlier).alias("carried")))
+    return (events.withColumn("source", F.max("held").over(inside)).where("level is not null")
+            .join(carried, ["c", "hash", "bucket"])
+            .select("c", "p", "level", F.coalesce("source", "carried").alias("source"), "n"))
+
+
 def reply_links(lines: DataFrame) -> DataFrame:
     """The message that each quoting message answers: ``c``, ``p`` and ``reply_to``."""
-    originals = lines.where("level = 0").groupBy("c", "hash").agg(F.min("p").alias("source"))
-    linked = (lines.where("level > 0").join(originals, ["c", "hash"]).where("source < p")
-              .groupBy("c", "p", "level", "source").agg(F.count("*").alias("n")))
+    ensure_checkpoint_dir(lines.sparkSession)
+    originals = lines.where("level = 0").groupBy("c", "hash").agg(F.min("p").alias("first"), F.max("p").alias("last"))
+    # Most lines are not held again after their quote; only the others have to be searched for.
+    settled = F.col("last") < F.col("p")
+    linked = (lines.where("level > 0").join(originals, ["c", "hash"]).where("first < p")
+              .groupBy("c", "p", "level", F.when(settled, F.col("last")).alias("source"),
+                       F.when(~settled, F.col("hash")).alias("hash"))
+              .agg(F.count("*").alias("n")).checkpoint())
+    recurring = linked.where("source is null")
+    linked = linked.where("source is not null").drop("hash")
+    if not recurring.isEmpty():
+        linked = (linked.unionByName(latest_holders(recurring, lines))
+                  .groupBy("c", "p", "level", "source").agg(F.sum("n").alias("n")))
     # Fewest marks first, then most lines, then the latest message.
     best = F.max_by("source", F.struct(-F.col("level"), F.col("n"), F.col("source")))
     return linked.groupBy("c", "p").agg(best.alias("reply_to"))

@@ -220,6 +220,27 @@ def test_quotes_are_linked_through_levels(spark):
         (3, None): (None, 0, None, "")}
 
 
+def test_recurring_lines_link_to_their_latest_holder(spark):
+    rng = random.Random(8)
+    rows, want, held = [(1, 0, "a", "Rarely.")], {}, {"Rarely.": 0}
+    for turn in range(1, 1500):
+        line, kind = rng.choice(["Yes.", "Thanks.", "No."]), rng.random()
+        quoted = rng.choice(["Yes.", "Thanks.", "No.", "Rarely."])
+        if kind < 0.5:
+            rows.append((1, turn, "a", f"> {quoted}\n{line}"))
+            want[turn] = held.get(quoted)
+        elif kind < 0.6:
+            rows.append((1, turn, "a", line))
+        else:
+            rows.append((1, turn, "a", f"Something else {turn}"))
+            continue
+        held[line] = turn
+    rows += [(1, 1500, "a", "Rarely."), (1, 1501, "a", "> Rarely.\nNo.")]
+    want[1501] = 1500
+    got = quote_linking.link_quotes(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    assert {r["turn"]: r["reply_to"] for r in got.collect()} == {t: want.get(t) for t in range(1502)}
+
+
 def test_long_reply_chains(spark):
     rows = [(1, i, "a", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(100)]
     got = quote_linking.link_quotes(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
