@@ -1,23 +1,23 @@
-"""Remove passages that occur more than once in a corpus, with a suffix tree partitioned by prefixes.
+"""Remove passages that occur more than once in a corpus, by hashes of windows of ``length`` words.
 
-The suffixes of a corpus are its word positions, each followed by the rest of its text. In their tree, a
-node that two suffixes reach is a passage that repeats; nodes at least ``length`` words deep are the
-repeats to remove, and consecutive ones in a text make up its maximal repeats. The tree is cut at that
-depth and built from the top by Spark, as groups of suffixes that share a prefix:
+A window that occurs at two places is a repeat, and all its words are removed. Not all windows of a corpus
+are compared in full:
 
-1. The first level has prefixes of variable length. A suffix goes by its prefix up to the end of the group
-   of eight words with the least hash among its first ``length`` words. Neighbouring suffixes mostly end at
-   the same group, so a text contributes one short row for about fourteen suffixes.
-2. A prefix that one place in the corpus holds cannot lead to a repeat: its suffixes drop out. Only the
-   others, a small part of most corpora, are told apart down to the full depth.
-3. Nodes at full depth with two or more suffixes are the repeats.
+1. Each window goes by its words up to the end of the group of eight words with the least hash in it, its
+   prefix. Neighbouring windows mostly end at the same group, so a text contributes one short row for
+   about fourteen windows.
+2. A prefix that one place in the corpus holds cannot lead to a repeat: its windows drop out. Only the
+   others, a small part of most corpora, are told apart by the hash of all their words.
+3. Hashes with two or more windows are the repeats.
 
-Both levels are aggregates with partial results per task, joined back to their suffixes, so a passage that
+No suffix tree is built: there are no inner nodes, and no repeats of other lengths are known.
+
+Both steps are aggregates with partial results per task, joined back to their windows, so a passage that
 a third of all texts share costs one row per task and is never gathered in one place; the shared prefixes
 are written before they are joined back, so that Spark can split the join where one of them is frequent. Prefixes are compared
-by 64-bit hashes; among 10 million surviving suffixes the chance of any wrong match is below one in 100,000.
+by 64-bit hashes; among 10 million surviving windows the chance of any wrong match is below one in 100,000.
 
-Copies of a whole text are found first, by a hash of the text, and only one of them enters the tree.
+Copies of a whole text are found first, by a hash of the text, and only one of them is compared.
 
 Words are runs of anything but blanks and the control characters 9 to 13. Null texts have no words; texts
 shorter than ``length`` words keep all of them.
