@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shopstream.plans import click_analytics, models
 from shopstream.plans.inputs import clicks
-from tests.builders import click_payload, clicks_rows, write_shop
+from shopstream.sources.topics import read_table
+from tests.builders import article, cart_event, click_payload, clicks_rows, order, write_shop
 
 
 def test_sketches_within_bounds(spark, data_root):
@@ -85,10 +86,17 @@ def test_basket_quantiles_within_rank_bounds(spark, data_root):
     from shopstream.plans import orders
 
     base = f"{data_root}/sf0.01"
+    sent = {}
+    for r in read_table(spark, base, "order_events").collect():
+        at = (r["record_ts"], r["topic_partition"], r["record_offset"])
+        sent[r["orderID"]] = min(sent.get(r["orderID"], at), at)
+    first = {at[1:] for at in sent.values()}
     totals = {}
     for r in orders.order_reductions(spark, base).where(F.col("state_total").isNotNull()).select(
-            F.to_date("record_ts").alias("day"), F.col("state_total").cast("double").alias("t")).collect():
-        totals.setdefault(r["day"], []).append(r["t"])
+            "topic_partition", "record_offset", F.to_date("record_ts").alias("day"),
+            F.col("state_total").cast("double").alias("t")).collect():
+        if (r["topic_partition"], r["record_offset"]) in first:
+            totals.setdefault(r["day"], []).append(r["t"])
     got = orders.basket_value_quantiles(spark, base).collect()
     assert {r["day"] for r in got} == set(totals)
     for r in got:
@@ -98,3 +106,14 @@ def test_basket_quantiles_within_rank_bounds(spark, data_root):
         for q, v in [(0.5, r["p50"]), (0.9, r["p90"])]:
             lo, hi = values.index(v), n - 1 - values[::-1].index(v)
             assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
+
+
+def test_basket_quantiles_count_an_order_sent_twice_once(spark, tmp_path):
+    from shopstream.plans import orders
+
+    # Made-up orders: o1 is sent again under a new offset after its cart grew.
+    base = write_shop(tmp_path / "shop", article_changes=[article(1, "A", 10.0)],
+                      cart_events=[cart_event(1, "c", "A", "ADDED", 0), cart_event(2, "c", "A", "ADDED", 5)],
+                      order_events=[order(1, "o1", "u", "c", 1), order(2, "o1", "u", "c", 6)])
+    (row,) = orders.basket_value_quantiles(spark, str(base)).collect()
+    assert (row["orders"], row["p50"], row["p90"]) == (1, 10.0, 10.0)
