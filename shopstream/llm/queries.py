@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (decontamination, html_extraction, language_id, quality_classifier, quality_rules,
-                            sentencepiece_codec, simhash, substring_dedup, token_counts)
+                            sentencepiece_codec, simhash, substring_dedup, token_counts, url_filter)
 from shopstream.llm.holdout import held_out
 from shopstream.sources.topics import read_table
 
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def piece_model() -> str:
     """The SentencePiece vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -74,3 +76,9 @@ def find_leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFra
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that passages of 35 words repeated elsewhere cover, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), keep=["doc_id"], digests_only=True)
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow each crawled page, and the rule that decides."""
+    return url_filter.apply_url_rules(read_table(spark, tables_dir, "pages"),
+                                      spark.createDataFrame(URL_RULES, "rule string, verdict string"), keep=["page_id"])
