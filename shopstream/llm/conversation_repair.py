@@ -44,6 +44,7 @@ NEXT_PAIR = {NOTHING: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 KEEPS = {(NOTHING, "s"): SYSTEM, (NOTHING, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
 LEGAL_PAIRS = {"su", "ua", "au"}
 BLANK, DUPLICATE, TRUNCATED, SOUND = "bdt-"
+ORDER = ["t", "role", "head", "digest"]
 
 
 def least_costs(letters: str, faults: str) -> list[int]:
@@ -142,19 +143,26 @@ def choose_ways(pieces: list[list[dict]]) -> list[int]:
     return chosen
 
 
-def _marked(messages: DataFrame, conversation: str, position: str, role: str, text: str) -> DataFrame:
-    """Messages in order: ``c``, ``t``, ``role``, ``text``, ``position`` and ``size``, with the letters of role and fault."""
-    blank = r"[^\x20\x09-\x0D]"
-    named = messages.select(column(conversation).alias("c"), column(position).alias("t"),
-                            *[F.coalesce(column(c).cast("string"), F.lit(" ")).alias(n) for c, n in ((role, "role"), (text, "text"))])
-    placed = with_positions(named, ["c"], ["t", "role", "text"]).checkpoint()
-    firsts = (placed.where(F.col("text").rlike(blank)).groupBy("c", "role", F.sha2("text", 256).alias("digest"))
-              .agg(F.min("position").alias("_first")).select(F.col("c").alias("_c"), "_first"))
-    fault = (F.when(~F.col("text").rlike(blank), BLANK).when(F.col("_first").isNull(), DUPLICATE)
-             .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), TRUNCATED).otherwise(SOUND))
+def _keyed(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """Conversation ``c``, position ``t``, ``role`` and ``text`` of each message, and short keys that order and tell apart the texts."""
+    conversation, position, role, text = columns
+    return messages.select(
+        column(conversation).alias("c"), column(position).alias("t"),
+        *[F.coalesce(column(c).cast("string"), F.lit(" ")).alias(n) for c, n in ((role, "role"), (text, "text"))]
+    ).withColumns({"head": F.left("text", F.lit(32)), "digest": F.unhex(F.sha2("text", 256))})
+
+
+def _marked(keyed: DataFrame) -> DataFrame:
+    """Messages in order: ``c``, ``t``, ``position`` and ``size``, with the letters of role and fault. Texts stay behind."""
+    flaw = (F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), BLANK)
+            .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), TRUNCATED).otherwise(SOUND))
+    placed = with_positions(keyed.select("c", "t", "role", "head", "digest", flaw.alias("flaw")), ["c"], ORDER).checkpoint()
+    firsts = (placed.where(F.col("flaw") != BLANK).groupBy("c", "role", "digest").agg(F.min("position").alias("_first"))
+              .select(F.col("c").alias("_c"), "_first"))
+    fault = F.when((F.col("flaw") != BLANK) & F.col("_first").isNull(), DUPLICATE).otherwise(F.col("flaw"))
     letter = F.when(F.col("role") == "", F.lit(" ")).otherwise(F.substring("role", 1, 1))
     return placed.join(firsts, F.col("c").eqNullSafe(F.col("_c")) & (F.col("position") == F.col("_first")), "left").select(
-        *placed.columns, letter.alias("letter"), fault.alias("fault"))
+        "c", "t", "position", "size", letter.alias("letter"), fault.alias("fault"))
 
 
 WAYS = "array<struct<before: int, after: int, cost: bigint, place: int>>"
@@ -207,16 +215,16 @@ def _choose(solved: DataFrame, piece: int) -> DataFrame:
     return short.unionByName(parts.join(ways, F.col("c").eqNullSafe(F.col("_c")) & (F.col("piece") == F.col("_piece"))).select(*result))
 
 
-def _apply(marked: DataFrame, plan: DataFrame, piece: int, whole: bool) -> DataFrame:
-    """The repaired messages in order: ``c``, ``place``, ``role`` and ``text``. With ``whole`` a conversation is in one partition."""
-    edits = plan.select("c", "piece", F.lit(-1).cast("bigint").alias("position"), F.col("before").cast("string").alias("role"),
-                        F.col("audit").alias("text"))
-    rows = edits.unionByName(marked.select("c", F.floor(F.col("position") / piece).alias("piece"), "position", "role", "text"))
-    ordered = rows.repartition("c", *[] if whole else ["piece"]).sortWithinPartitions("c", "piece", "position")
-    kind = marked.schema["c"].dataType.simpleString()
+def _rewrite(ordered: DataFrame, piece: int) -> DataFrame:
+    """The repaired messages in order: ``c``, ``place``, ``role`` and ``text``.
+
+    ``ordered`` has the messages of each ``c`` and ``piece`` in order within one partition, after a row that holds their
+    edits as ``text`` and the state before them as ``role``. They are read a batch at a time.
+    """
+    kind = ordered.schema["c"].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, left, owner, place = NOTHING, "", None, 0
+        state, owner, place, letters, at, closing = NOTHING, None, 0, "", 0, 0
         for batch in batches:
             out: list[tuple] = []
 
@@ -225,27 +233,27 @@ def _apply(marked: DataFrame, plan: DataFrame, piece: int, whole: bool) -> DataF
                 state, place = NEXT_PAIR[state], place + 1
                 out.append((owner, place, "user" if state == USER else "assistant", ""))
 
-            for c, number, position, role, text in zip(*[col.to_pylist() for col in batch.columns]):
-                if position == -1:  # the edits of the next piece
-                    owner, place, state, left = c, number * piece * 4, int(role), text
+            for c, number, edits, role, text in zip(*[col.to_pylist() for col in batch.columns]):
+                if edits:
+                    owner, place, state, letters, at = c, number * piece * 4, int(role), text, 0
+                    closing = len(letters.rstrip("I"))  # what is inserted from here on follows the last message
                     continue
-                while left[0] == "I":
+                while letters[at] == "I":
                     insert()
-                    left = left[1:]
-                edit, left = left[0], left[1:]
+                    at += 1
+                edit, at = letters[at], at + 1
                 if edit != "D":
                     state = KEEPS[state, role[:1]] if edit == "K" else NEXT_PAIR[state]
                     place += 1
                     out.append((c, place, role if edit == "K" else "user" if state == USER else "assistant", text))
-                if left and not left.strip("I"):
-                    for _ in left:
+                if at == closing:
+                    for _ in letters[at:]:
                         insert()
-                    left = ""
             columns = list(zip(*out)) or [[]] * 4
             types = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types)], names=["c", "place", "role", "text"])
 
-    return ordered.mapInArrow(walk, f"c {kind}, place bigint, role string, text string")
+    return ordered.select("c", "piece", "edits", "role", "text").mapInArrow(walk, f"c {kind}, place bigint, role string, text string")
 
 
 def _text_digests(repaired: DataFrame) -> DataFrame:
@@ -275,41 +283,59 @@ def _text_digests(repaired: DataFrame) -> DataFrame:
     return repaired.mapInArrow(digest, f"_c {kind}, repaired_sha256 string")
 
 
-def repair_conversations(messages: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role",
-                         text: str = "text", conversations: DataFrame | None = None,
-                         piece: int = PIECE) -> tuple[DataFrame, DataFrame]:
-    """A report with one row per conversation, and the repaired messages.
-
-    The report has the conversation, its ``gaps`` (missing positions between the first and the last one), the
-    ``blank``, ``duplicate`` and ``truncated`` messages by their first fault, the ``illegal`` neighbours by role, the
-    ``cost`` of the repair, its edits as ``audit``, and ``repaired_sha256``, the digest of the repaired ``role:text`` lines.
-    ``conversations`` may name all those to report on, in a column of the same name: those without messages
-    have zeros and empty texts. The messages have ``place``, which orders them. Other columns are not read.
-    """
+def plan_repairs(messages: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role",
+                 text: str = "text", piece: int = PIECE) -> DataFrame:
+    """The cheapest edits of every conversation, one row per piece, for the two functions below."""
     ensure_checkpoint_dir(messages.sparkSession)
-    marked = _marked(messages, conversation, position, role, text)
-    plan = _choose(_solve(marked, piece), piece).checkpoint()
+    marked = _marked(_keyed(messages, [conversation, position, role, text])).checkpoint()
+    gaps = marked.groupBy(F.col("c").alias("_c")).agg((F.max("t") - F.min("t") + 1 - F.countDistinct("t")).cast("bigint").alias("gaps"))
+    return _choose(_solve(marked, piece), piece).join(gaps, F.col("c").eqNullSafe(F.col("_c"))).drop("_c").checkpoint()
 
+
+def repaired_messages(messages: DataFrame, plan: DataFrame, conversation: str = "conv_id", position: str = "turn",
+                      role: str = "role", text: str = "text", piece: int = PIECE) -> DataFrame:
+    """The messages after the edits of ``plan``, with ``place`` to order them. Long conversations are spread by their pieces."""
+    placed = with_positions(_keyed(messages, [conversation, position, role, text]), ["c"], ORDER)
+    rows = placed.select("c", F.floor(F.col("position") / piece).alias("piece"), F.lit(False).alias("edits"), "role", "text", "position")
+    edits = plan.select("c", "piece", F.lit(True).alias("edits"), F.col("before").cast("string").alias("role"),
+                        F.col("audit").alias("text"), F.lit(-1).cast("bigint").alias("position"))
+    ordered = rows.unionByName(edits).repartition("c", "piece").sortWithinPartitions("c", "piece", "position")
+    return _rewrite(ordered, piece).select(F.col("c").alias(conversation), "place", F.col("role").alias(role), F.col("text").alias(text))
+
+
+def repair_report(messages: DataFrame, plan: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role",
+                  text: str = "text", conversations: DataFrame | None = None) -> DataFrame:
+    """One row per conversation: its faults, its repair and a digest of the repaired text.
+
+    Columns: the conversation, its ``gaps`` (missing positions between the first and the last one), the ``blank``,
+    ``duplicate`` and ``truncated`` messages by their first fault, the ``illegal`` neighbours by role, the ``cost`` of
+    the repair, its edits as ``audit``, and ``repaired_sha256`` of the ``role:text`` lines. ``conversations`` may name all those to
+    report on, in a column of the same name: those without messages have zeros and empty texts.
+
+    A digest is taken over the lines one after the other, so each conversation passes through one task. It is
+    read in batches and never held as a whole.
+    """
     order = Window.partitionBy("c").orderBy("piece")
     seam = F.concat(F.lag(F.right("letter", F.lit(1))).over(order), F.left("letter", F.lit(1)))
     count = {name: F.length("fault") - F.length(F.replace("fault", F.lit(letter), F.lit("")))
              for name, letter in (("blank", BLANK), ("duplicate", DUPLICATE), ("truncated", TRUNCATED))}
-    found = plan.withColumn("seam", F.coalesce((~seam.isin(*LEGAL_PAIRS)).cast("bigint"), F.lit(0))).groupBy("c").agg(
-        *[F.sum(n).cast("bigint").alias(name) for name, n in count.items()],
+    report = plan.withColumn("seam", F.coalesce((~seam.isin(*LEGAL_PAIRS)).cast("bigint"), F.lit(0))).groupBy("c").agg(
+        F.max("gaps").alias("gaps"), *[F.sum(n).alias(name) for name, n in count.items()],
         F.sum(F.col("illegal") + F.col("seam")).alias("illegal"), F.sum("cost").alias("cost"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("piece", "audit")))["audit"], "").alias("audit"))
-    gaps = marked.groupBy(F.col("c").alias("_c")).agg((F.max("t") - F.min("t") + 1 - F.countDistinct("t")).cast("bigint").alias("gaps"))
-    report = found.join(gaps, F.col("c").eqNullSafe(F.col("_c")), "left").drop("_c")
-    digests = _text_digests(_apply(marked, plan, piece, whole=True))
-    report = report.join(digests, F.col("c").eqNullSafe(F.col("_c")), "left").drop("_c")
+        F.array_join(F.sort_array(F.collect_list(F.struct("piece", "audit")))["audit"], "").alias("audit")).checkpoint()
+
+    rows = _keyed(messages, [conversation, position, role, text]).withColumn("edits", F.lit(False))
+    edits = report.select("c", F.lit(str(NOTHING)).alias("role"), F.col("audit").alias("text"), F.lit(True).alias("edits"))
+    ordered = (rows.unionByName(edits, allowMissingColumns=True).withColumn("piece", F.lit(0).cast("bigint"))
+               .repartition("c").sortWithinPartitions("c", F.desc("edits"), *ORDER))
+    report = report.join(_text_digests(_rewrite(ordered, 0)), F.col("c").eqNullSafe(F.col("_c")), "left").drop("_c")
     if conversations is not None:
         names = conversations.select(column(conversation).alias("_c")).distinct()
         report = names.join(report, F.col("_c").eqNullSafe(F.col("c")), "left").drop("c").withColumnRenamed("_c", "c")
     numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
-    report = report.select(
+    return report.select(
         F.col("c").alias(conversation), *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in numbers],
         F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
-    return report, _apply(marked, plan, piece, whole=False).withColumnsRenamed({"c": conversation})
 
 
 ship_by_value(__name__)
