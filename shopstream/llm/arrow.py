@@ -57,4 +57,27 @@ def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
     return source.mapInArrow(run, f"{kept}, {schema}" if kept else schema)
 
 
+def pack(text: bytes | None) -> bytes | None:
+    """A text in compressed form, after its length."""
+    return None if text is None else len(text).to_bytes(8, "big") + pa.compress(text, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes | None) -> bytes | None:
+    return None if packed is None else pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd", asbytes=True)
+
+
+def packed_texts(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with its binary column ``text`` packed, to move texts through a shuffle in less than half their size."""
+    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    place = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            columns = batch.columns
+            columns[place] = pa.array([pack(t) for t in columns[place].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 ship_by_value(__name__)

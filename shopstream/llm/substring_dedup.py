@@ -3,9 +3,8 @@
 A window that occurs at two places is a repeat, and all its words are removed. Not all windows of a corpus
 are compared in full:
 
-1. Each window goes by its words up to the end of the group of eight words with the least hash in it, its
-   prefix. Neighbouring windows mostly end at the same group, so a text contributes one short row for
-   about fourteen windows.
+1. Each window goes by its prefix, the least hash among its groups of eight words. Neighbouring windows
+   mostly have the same one, so a text contributes one short row for about fourteen windows.
 2. A prefix that one place in the corpus holds cannot lead to a repeat: its windows drop out. Only the
    others, a small part of most corpora, are told apart by the hash of all their words.
 3. Hashes with two or more windows are the repeats.
@@ -17,7 +16,8 @@ a third of all texts share costs one row per task and is never gathered in one p
 are written before they are joined back, so that Spark can split the join where one of them is frequent. Prefixes are compared
 by 64-bit hashes; among 10 million surviving windows the chance of any wrong match is below one in 100,000.
 
-Copies of a whole text are found first, by a hash of the text, and only one of them is compared.
+Copies of a whole text are found first, by a hash of the text, and only one of them is compared. Texts are
+compressed before they are shuffled.
 
 Words are runs of anything but blanks and the control characters 9 to 13. Null texts have no words; texts
 shorter than ``length`` words keep all of them.
@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrow import column, map_texts, small_batches
+from shopstream.llm.arrow import column, map_texts, packed_texts, small_batches, unpack
 from shopstream.session import ensure_checkpoint_dir, ship_by_value
 
 GROUP = 8
@@ -104,13 +104,13 @@ def _prefixes(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Per text the ``node`` and ``position`` of the suffixes whose prefix is in its list of ``prefixes``."""
+    """Per packed text the ``node`` and ``position`` of the suffixes whose prefix is in its list of ``prefixes``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             nodes, positions = [], []
             keys, wanted = batch.column(0).to_pylist(), batch.column(2)
             for i, text in enumerate(batch.column(1).to_pylist()):
-                hashes = word_hashes(text.split())
+                hashes = word_hashes(unpack(text).split())
                 shared = wanted[i].values.to_numpy().view(np.uint64)
                 at = np.flatnonzero(np.isin(least_groups(window_hashes(hashes, GROUP), length), shared))
                 nodes.append(window_hashes(hashes, length)[at].view(np.int64))
@@ -141,7 +141,7 @@ def repeated_positions(docs: DataFrame, text: str, doc_id: str, length: int) ->
               .where("a < b or twice").select("prefix").checkpoint())
     wanted = (prefixes.join(shared, "prefix").groupBy("text_key").agg(F.collect_set("prefix").alias("prefixes"))
               .join(copies, "text_key"))
-    chosen = texts.join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("first")))
+    chosen = packed_texts(texts, "text").join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("first")))
     suffixes = _rows(_suffixes(chosen, length).checkpoint(), "node", "position")
     nodes = suffixes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node").checkpoint()
     found = (suffixes.join(nodes, "node").groupBy("text_key")
@@ -172,13 +172,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     keep = [c for c in docs.columns if c != text] if keep is None else keep
     repeats = repeated_positions(docs, text, doc_id, length).withColumnRenamed("text_key", "__key")
-    marked = (docs.select(*[column(c) for c in keep], F.col(text).alias("__words"), F.xxhash64(text).alias("__key"))
+    words = docs.select(*[column(c) for c in keep], F.col(text).cast("binary").alias("__words"), F.xxhash64(text).alias("__key"))
+    marked = (packed_texts(words, "__words")
               .join(repeats.withColumnsRenamed({"copies": "__copies", "positions": "__positions"}), "__key", "left"))
 
     def remove(texts, batch):
         counts, removed, kept_texts = [], [], []
         copies, positions = batch.column("__copies").to_pylist(), batch.column("__positions")
-        for i, t in enumerate(texts):
+        for i, t in enumerate(map(unpack, texts)):
             words = (t or b"").split()
             starts = positions[i].values.to_numpy() if positions[i].is_valid else None
             kept = kept_words(len(words), length, bool(copies[i]), starts)
