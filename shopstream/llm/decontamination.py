@@ -14,8 +14,8 @@ those of its answer. Without a column of its own, the answer is the second half
 The index is built from blocks of items of bounded size, which are applied to the documents one
 after the other, so any number of items can be searched for. Term frequencies and lengths are counted
 over all items first, so an item scores the same in whichever block it lies. Words are compared in lower case and
-without punctuation. Null and empty documents match nothing; items without words are ignored, and
-items shorter than three words are one term.
+without punctuation. Null and empty documents match nothing. Items of fewer than ``least_words`` words are ignored:
+ordinary texts hold them too, so finding one is no sign of a leak.
 """
 
 from __future__ import annotations
@@ -192,7 +192,7 @@ def _block_statistics(block: list[tuple[int, str, str]], shared: DataFrame, whol
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
                          item_id: str = "item_id", question: str = "text", answer: str | None = None,
-                         threshold: float = 0.5, overlap: float = 0.7, items_per_block: int = 20_000) -> DataFrame:
+                         threshold: float = 0.5, overlap: float = 0.7, items_per_block: int = 20_000, least_words: int = 5) -> DataFrame:
     """``keep`` columns (all but ``text`` by default) and ``benchmark_items``, the ids found in each text."""
     keep = [c for c in docs.columns if c != text] if keep is None else keep
     if answer is None:
@@ -201,7 +201,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
         parts = [F.array_join(F.slice(words, 1, half), " "), F.array_join(F.slice(words, half + 1, F.size(words)), " ")]
     else:
         parts = [F.col(question), F.col(answer)]
-    asked = benchmark.where(F.col(item_id).isNotNull() & F.col(question).isNotNull()).select(
+    length = F.regexp_count(F.concat_ws(" ", *parts), F.lit(r"[\p{L}\p{N}_]+"))
+    asked = benchmark.where(F.col(item_id).isNotNull() & F.col(question).isNotNull() & (length >= least_words)).select(
         F.col(item_id).cast("bigint"), *parts)
     found = docs.select(*[column(c) for c in without(keep, ["benchmark_items"])], column(text).alias("__query"),
                         F.array().cast("array<bigint>").alias("benchmark_items"))

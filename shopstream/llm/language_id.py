@@ -35,7 +35,6 @@ EXCERPT = 1024    # words of a text that are looked at to find out how far is to
 MARGIN = 0.75     # a sample does not hold the oddest texts of a language, such as one word over and over
 UNDETERMINED = "und"
 PIECE = re.compile(r"\S{1,16}")
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters and all bytes of longer characters stay, anything else separates words.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -71,7 +70,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine with its nearest centroid, and whether the text is rejected."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         counts = ngram_counts(text)
         cosines = self.centroids @ weigh(counts, self.idf)

@@ -163,7 +163,7 @@ def test_items_with_shared_wording_match_alike_in_any_block(spark):
 def test_batches_without_any_match_or_text(spark):
     rows = spark.createDataFrame([(i, None if i < 600 else f"text {i}") for i in range(1300)], "doc_id bigint, text string").coalesce(1)
     benchmark = spark.createDataFrame([(1, "text 1200")], "item_id bigint, text string")
-    found = decontamination.find_benchmark_items(rows, benchmark).where(F.size("benchmark_items") > 0).collect()
+    found = decontamination.find_benchmark_items(rows, benchmark, least_words=1).where(F.size("benchmark_items") > 0).collect()
     assert [r["doc_id"] for r in found] == [1200]
     assert substring_dedup.remove_repeats(rows).where("kept_text is null").count() == 600
 
