@@ -48,6 +48,11 @@ def order_article_state(orders: DataFrame, priced: DataFrame) -> DataFrame:
     removals in the state), ``events`` (state events of the article),
     ``price`` and ``category`` of the current article.
     """
+    return weighted_article_state(orders, priced.withColumns({"quantity": signed_quantity(), "weight": F.lit(1)}))
+
+
+def weighted_article_state(orders: DataFrame, priced: DataFrame) -> DataFrame:
+    """``order_article_state`` over rows that stand for ``weight`` events with a net ``quantity`` each."""
     articles = priced.select("cartID", "articleID", "price", "category").dropDuplicates(["cartID", "articleID"])
     probes = orders.join(articles, "cartID").select(
         *ORDER_COLS, "articleID", "price", "category",
@@ -56,7 +61,7 @@ def order_article_state(orders: DataFrame, priced: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("topic_partition"), "record_offset", "record_ts",
         F.lit(None).cast("string").alias("orderID"), F.lit(None).cast("string").alias("userID"), "cartID",
         "articleID", "price", "category",
-        F.lit(0).alias("_kind"), signed_quantity().alias("_qty"), F.lit(1).alias("_ev"))
+        F.lit(0).alias("_kind"), F.col("quantity").alias("_qty"), F.col("weight").alias("_ev"))
     timeline = events.unionByName(probes)
     running = bucketed_running(
         timeline, ["cartID", "articleID"], F.floor(F.unix_micros("record_ts") / MICROS_PER_HOUR),

@@ -51,7 +51,7 @@ def user_directory_stream(spark: SparkSession, base: str) -> DataFrame:
     """Current users kept by a checkpointed stream over the user changelog."""
     out, ckpt = _dirs(spark, "user_directory_stream")
     tables.run_user_directory(spark, base, out, ckpt)
-    return tables.current_user_table(spark, out, view_name=None)
+    return spark.table("current_users")
 
 
 def article_feed_merge_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -1,62 +1,50 @@
-"""Cart streams: running cart totals, order-to-cart matching and high-value sessions."""
+"""Cart streams: running cart totals, order-to-cart matching and high-value sessions.
 
-from __future__ import annotations
+The article catalog is read anew for every micro-batch, so price changes count from the next batch on.
+"""
 
-from collections.abc import Iterator
-from decimal import Decimal
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.carts import current_catalog
+from shopstream.functions.timebuckets import MICROS_PER_SECOND
+from shopstream.operators import carts as cart_operators
+from shopstream.operators.carts import current_catalog, signed_quantity
 from shopstream.operators.joins import broadcast_if_bounded
+from shopstream.operators.orders import ORDER_COLS, order_summaries, weighted_article_state
 from shopstream.operators.tables import latest_by_key
-from shopstream.schemas import CART_ITEM_FIELDS, MONEY
-from shopstream.session import ship_by_value
+from shopstream.schemas import MONEY
+from shopstream.session import join_path
 from shopstream.sources.topics import read_table, stream_table
-from shopstream.streaming.common import foreach_batch, read_batches, run_available, write_batch
+from shopstream.streaming.common import SNAPSHOT_EVERY, foreach_batch, keep, read_batches, read_kept, run, write_batch
 
 
-def _priced_cart_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Cart events joined to the current catalog (a static, size-checked broadcast)."""
-    catalog = broadcast_if_bounded(current_catalog(read_table(spark, source_dir, "article_changes")).select(
+def _priced(events: DataFrame, source_dir: str) -> DataFrame:
+    """Cart events or partial rows with the current article's details; those of unknown articles are dropped."""
+    catalog = broadcast_if_bounded(current_catalog(read_table(events.sparkSession, source_dir, "article_changes")).select(
         F.col("record_key").alias("_article_key"), "name", "category", "price", "description"))
-    events = stream_table(spark, source_dir, "cart_events", max_files_per_trigger).select(
-        "topic_partition", "record_offset", "record_ts", F.col("record_key").alias("cartID"), "articleID",
-        "changeType")
     return events.join(catalog, events["articleID"] == catalog["_article_key"]).drop("_article_key")
 
 
 def run_cart_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
     """Keep every cart's total and log current; each batch writes the carts it changed.
 
-    The per-cart state is the set of its priced events keyed by record id, so
-    a record read twice is counted once, and the total is recomputed from that
-    set, exactly, whenever the cart changes.
+    The per-cart state is the set of its events keyed by record id, so a record read twice is counted once.
+    A changed cart is priced anew as a whole.
     """
-    priced = _priced_cart_stream(spark, source_dir, max_files_per_trigger)
-    entry = F.struct("record_offset", "topic_partition", *[F.col(c) for c in CART_ITEM_FIELDS])
-    carts = priced.groupBy("cartID").agg(F.collect_set(entry).alias("_events"))
+    events = stream_table(spark, source_dir, "cart_events", max_files_per_trigger).select(
+        "topic_partition", "record_offset", "record_ts", F.col("record_key").alias("cartID"), "articleID", "changeType")
+    record = F.struct(*[c for c in events.columns if c != "cartID"])
+    carts = events.groupBy("cartID").agg(F.collect_set(record).alias("_events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # An event read again after a catalog change is in the set twice, with two prices.
-        events = F.array_sort("_events")
-        ordered = F.filter(events, lambda e, i: ~F.coalesce(
-            (F.get(events, i - 1)["record_offset"] == e["record_offset"])
-            & (F.get(events, i - 1)["topic_partition"] == e["topic_partition"]), F.lit(False)))
-        signed = F.transform(ordered, lambda e: F.when(e["changeType"] == "ADDED", e["price"].cast(MONEY)).when(
-            e["changeType"] == "REMOVED", -e["price"].cast(MONEY)))
-        known = F.filter(signed, lambda x: x.isNotNull())
-        # Same as SQL SUM: null prices are skipped, and a cart without any known price totals null.
-        total = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast(MONEY), lambda acc, x: acc + x))
-        items = F.transform(ordered, lambda e: F.struct(*[e[c].alias(c) for c in CART_ITEM_FIELDS]))
-        write_batch(batch.select("cartID", total.cast("double").alias("cartPrice"), items.alias("CartItems")),
-                    out_dir, batch_id)
-
-    run_available(carts.writeStream.outputMode("update").foreachBatch(foreach_batch(handle)), checkpoint)
+        changed = batch.select("cartID", F.inline("_events"))
+        write_batch(cart_operators.cart_totals(_priced(changed, source_dir)), out_dir, batch_id)
+
+    return run(carts.writeStream.outputMode("update").foreachBatch(foreach_batch(handle)), checkpoint, every)
 
 
 def cart_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -65,116 +53,62 @@ def cart_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(rows, "cartID", ["batch_id"]).select("cartID", "cartPrice", "CartItems")
 
 
-MATCH_SCHEMA = ("topic_partition int, record_offset long, record_ts timestamp, orderID string, userID string, "
-                "cartID string, state_total string, items long, best_article string, best_price double")
-CART_STATE_SCHEMA = "seen array<string>, articles array<string>, nets array<long>, prices array<double>"
-
-
-def _match_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                  idle_timeout_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Apply a cart's events in time order and price each order against the state so far."""
-    (cart,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen: set[str] = set()
-    net: dict[str, int] = {}
-    price: dict[str, float] = {}
-    if state.exists:
-        s_seen, s_articles, s_nets, s_prices = state.get
-        seen = set(s_seen)
-        net = {a: int(n) for a, n in zip(s_articles, s_nets)}
-        price = {a: (None if p is None else float(p)) for a, p in zip(s_articles, s_prices)}
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["record_ts", "kind", "record_offset", "topic_partition"], kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        rid = f"{r.kind}:{r.topic_partition}:{r.record_offset}"
-        if rid in seen:
-            continue
-        seen.add(rid)
-        if r.kind == 0:
-            net[r.articleID] = net.get(r.articleID, 0) + (1 if r.changeType == "ADDED" else -1)
-            price[r.articleID] = None if pd.isna(r.price) else float(r.price)
-            continue
-        if not net:
-            out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, None, 0, None, None))
-            continue
-        # As in SQL SUM, articles without a known price are skipped; no known price at all gives null.
-        known = [Decimal(repr(price[a])) * n for a, n in net.items() if price[a] is not None]
-        total = str(sum(known, Decimal(0))) if known else None
-        candidates = [(-price[a], a) for a, n in net.items() if n > 0 and price[a] is not None and price[a] > 0]
-        best = min(candidates) if candidates else None
-        out.append((r.topic_partition, r.record_offset, r.record_ts, r.orderID, r.userID, cart, total,
-                    len(net), best[1] if best else None, -best[0] if best else None))
-    state.update((sorted(seen), list(net), [net[a] for a in net], [price[a] for a in net]))
-    if idle_timeout_ms:
-        latest_ms = int(pd.Timestamp(rows["record_ts"].max()).value // 1_000_000)
-        state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + idle_timeout_ms)
-    if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in MATCH_SCHEMA.split(", ")])
-
-
-def matched_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                         cart_idle_timeout_s: int | None = None, late_tolerance_s: int = 6 * 3600) -> DataFrame:
-    """Orders priced against their cart's state as processed so far (a stream).
-
-    Priced cart events and orders are unioned and grouped by cart; the state
-    of a cart holds each article's net quantity and price and the ids of the
-    records already applied, so a record read twice is applied once. Within a
-    micro-batch rows are applied by time with cart events first at equal
-    times, across batches in arrival order.
-
-    Like the shop's own services, a cart's state is kept for ever by default.
-    ``cart_idle_timeout_s`` drops the state of a cart once event time has
-    passed its last record by that long, which bounds the state when carts
-    are abandoned; the stream then carries a watermark ``late_tolerance_s``
-    behind the newest record, and records later than that are ignored.
-    """
-    priced = _priced_cart_stream(spark, source_dir, max_files_per_trigger).select(
-        "cartID", "topic_partition", "record_offset", "record_ts", F.lit(0).alias("kind"), "articleID",
-        "changeType", "price", F.lit(None).cast("string").alias("orderID"), F.lit(None).cast("string").alias("userID"))
-    orders = stream_table(spark, source_dir, "order_events", max_files_per_trigger).select(
-        "cartID", "topic_partition", "record_offset", "record_ts", F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("articleID"), F.lit(None).cast("string").alias("changeType"),
-        F.lit(None).cast("double").alias("price"), "orderID", "userID")
-    rows = priced.unionByName(orders)
-    if not cart_idle_timeout_s:
-        return rows.groupBy("cartID").applyInPandasWithState(
-            _match_orders, MATCH_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    timeout_ms = int(cart_idle_timeout_s * 1000)
-
-    def step(key, batches, state):
-        return _match_orders(key, batches, state, timeout_ms)
-
-    return rows.withWatermark("record_ts", f"{late_tolerance_s} seconds").groupBy("cartID").applyInPandasWithState(
-        step, MATCH_SCHEMA, CART_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _order_columns(df: DataFrame) -> DataFrame:
-    item = F.when(F.col("best_article").isNotNull(), F.struct(
-        F.col("best_article").alias("articleID"), F.col("best_price").alias("price")))
-    total = F.col("state_total").cast(MONEY)
-    return df.select(
-        "topic_partition", "record_offset", "record_ts", "orderID", "userID", "cartID",
-        total.alias("state_total"),
-        F.when(F.col("items") > 0, F.when(item.isNotNull(), total).otherwise(F.lit(0).cast(MONEY))).alias("order_total"),
-        "items",
-        item.alias("item"))
+CART_ROWS = "cartID string, articleID string, quantity bigint, weight bigint, last timestamp"
+MATCHED_ROWS = ("topic_partition int, record_offset bigint, record_ts timestamp, orderID string, userID string, cartID string, "
+                "state_total decimal(38,6), order_total decimal(38,6), item struct<articleID: string, price: double>, matched boolean")
+
+
+def fold_carts(rows: DataFrame, idle_timeout_s: int | None = None) -> DataFrame:
+    """One row per cart and article; carts without an event for ``idle_timeout_s`` up to the newest one are dropped."""
+    folded = rows.groupBy("cartID", "articleID").agg(F.sum("quantity").alias("quantity"), F.sum("weight").alias("weight"),
+                                                     F.max("last").alias("last"))
+    if not idle_timeout_s:
+        return folded
+    ends = folded.groupBy("cartID").agg(F.unix_micros(F.max("last")).alias("_end"))
+    newest = ends.agg(F.max("_end")).first()[0] or 0
+    return folded.join(ends.where(F.col("_end") >= newest - idle_timeout_s * MICROS_PER_SECOND), "cartID", "left_semi")
 
 
 def run_order_matching(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, cart_idle_timeout_s: int | None = None) -> None:
-    """Write every streamed order with its cart total and dearest item as matched."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_order_columns(batch), out_dir, batch_id)
+                       max_files_per_trigger: int | None = None, cart_idle_timeout_s: int | None = None,
+                       every: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery | None:
+    """Write every streamed order with its cart total and dearest item, by the cart's state as processed so far.
+
+    What a cart holds is kept as one row per article and batch. The orders of a micro-batch are matched to these
+    rows and to the batch's own events up to their time by the running sums of the batch query, so a busy cart
+    is spread over many tasks. Events of earlier batches count whatever their time, as in the shop's own services.
+
+    Carts are kept for ever by default; ``cart_idle_timeout_s`` leaves those without a new event for that long out
+    of the next snapshot.
+    """
+    events = stream_table(spark, source_dir, "cart_events", max_files_per_trigger).select(
+        F.lit(0).alias("kind"), "topic_partition", "record_offset", "record_ts", F.col("record_key").alias("cartID"),
+        "articleID", "changeType")
+    orders = stream_table(spark, source_dir, "order_events", max_files_per_trigger).select(F.lit(1).alias("kind"), *ORDER_COLS)
+    records = events.unionByName(orders, allowMissingColumns=True).dropDuplicates(["kind", "topic_partition", "record_offset"])
+    carts_path, orders_path = join_path(out_dir, "carts"), join_path(out_dir, "orders")
 
-    stream = matched_order_stream(spark, source_dir, max_files_per_trigger, cart_idle_timeout_s)
-    run_available(stream.writeStream.outputMode("append").foreachBatch(foreach_batch(handle)), checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.where("kind = 1").select(*ORDER_COLS)
+        new = batch.where("kind = 0").select("cartID", "articleID", "record_ts", "record_offset",
+                                             signed_quantity().cast("bigint").alias("quantity"), F.lit(1).cast("bigint").alias("weight"))
+        held = fold_carts(read_kept(batch.sparkSession, carts_path, CART_ROWS, batch_id)).select(
+            "cartID", "articleID", F.timestamp_micros(F.lit(0)).alias("record_ts"), F.lit(-1).cast("bigint").alias("record_offset"),
+            "quantity", "weight")
+        known = held.unionByName(new).join(placed.select("cartID").distinct(), "cartID", "left_semi")
+        found = order_summaries(weighted_article_state(placed, _priced(known, source_dir)))
+        ids = ["topic_partition", "record_offset"]
+        matched = placed.join(found.select(*ids, "state_total", "order_total", "item", F.lit(True).alias("matched")), ids, "left")
+        write_batch(matched.select(*ORDER_COLS, "state_total", "order_total", "item", F.coalesce("matched", F.lit(False)).alias("matched")),
+                    orders_path, batch_id)
+        changes = fold_carts(new.withColumnRenamed("record_ts", "last"))
+        keep(changes, carts_path, batch_id, lambda rows: fold_carts(rows, cart_idle_timeout_s), snapshot_every)
+
+    return run(records.writeStream.outputMode("append").foreachBatch(foreach_batch(handle)), checkpoint, every)
 
 
 def matched_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).select(
+    return read_batches(spark, join_path(out_dir, "orders")).select(
         "topic_partition", "record_offset", "record_ts", "orderID", "userID", "cartID",
         F.col("state_total").cast("double").alias("orderTotal"), F.col("item").alias("mostExpensiveCartItem"),
         "batch_id").distinct()
@@ -182,22 +116,22 @@ def matched_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_high_value_customers(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                              gap_seconds: int = 30, grace_seconds: int = 2, threshold: float = 20,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None, every: str | None = None) -> list[StreamingQuery | None]:
     """One final row per user session with spend above ``threshold``.
 
-    Matched orders carry a watermark ``grace_seconds`` behind the latest order
-    time; ``session_window`` merges sessions that a new order connects (totals
-    add, the dearer item wins) and append mode emits a session once the
+    Two streams work together: one matches orders to carts, the other reads the matched orders as they are written.
+    These carry a watermark ``grace_seconds`` behind the latest order time; ``session_window`` merges sessions
+    that a new order connects (totals add, the dearer item wins) and append mode emits a session once the
     watermark passes its end, so each session is written once, final.
     """
-    matched = _order_columns(matched_order_stream(spark, source_dir, max_files_per_trigger)).where(
-        F.col("items") > 0)
-    best = F.min(F.when(F.col("item").isNotNull(), F.struct(
-        (-F.col("item.price")).alias("neg_price"), F.col("record_ts").alias("ts"), F.col("orderID").alias("orderID"),
-        F.col("item.articleID").alias("articleID"))))
-    sessions = (matched.withWatermark("record_ts", f"{grace_seconds} seconds")
-                .groupBy("userID", F.session_window("record_ts", f"{gap_seconds} seconds").alias("w"))
-                .agg(F.sum("order_total").alias("total"), best.alias("_best"), F.min("record_ts").alias("session_start"),
+    matching = run_order_matching(spark, source_dir, out_dir, join_path(checkpoint, "orders"), max_files_per_trigger, every=every)
+    matched = (spark.readStream.schema(MATCHED_ROWS).parquet(join_path(out_dir, "orders", "batch_id=*")).where("matched")
+               .select("userID", "record_ts", "order_total", F.when(F.col("item").isNotNull(), F.struct(
+                   (-F.col("item.price")).alias("neg_price"), F.col("record_ts").alias("ts"), "orderID",
+                   F.col("item.articleID").alias("articleID"))).alias("candidate"))
+               .withWatermark("record_ts", f"{grace_seconds} seconds"))
+    sessions = (matched.groupBy("userID", F.session_window("record_ts", f"{gap_seconds} seconds").alias("w"))
+                .agg(F.sum("order_total").alias("total"), F.min("candidate").alias("_best"), F.min("record_ts").alias("session_start"),
                      F.max("record_ts").alias("session_end")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -207,13 +141,11 @@ def run_high_value_customers(spark: SparkSession, source_dir: str, out_dir: str,
         rows = batch.where(F.col("total") > F.lit(threshold).cast(MONEY)).select(
             "userID", F.col("total").cast("double").alias("orderTotal"), item.alias("mostExpensiveCartItem"),
             "session_start", "session_end")
-        write_batch(rows, out_dir, batch_id)
+        write_batch(rows, join_path(out_dir, "sessions"), batch_id)
 
-    run_available(sessions.writeStream.outputMode("append").foreachBatch(foreach_batch(handle)), checkpoint)
+    return [matching, run(sessions.writeStream.outputMode("append").foreachBatch(handle),
+                          join_path(checkpoint, "sessions"), every)]
 
 
 def high_value_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).drop("batch_id").distinct()
-
-
-ship_by_value(__name__)
+    return read_batches(spark, join_path(out_dir, "sessions")).drop("batch_id").distinct()

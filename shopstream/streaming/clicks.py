@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.clicks import with_decoded_click
 from shopstream.operators.routing import ADMIN_USER, route_clicks
 from shopstream.schemas import CLICK_FIELDS
 from shopstream.session import join_path
 from shopstream.sources.topics import stream_table
-from shopstream.streaming.common import read_batches, run_available, write_batch
+from shopstream.streaming.common import read_batches, run, write_batch
 
 RECORD_COLS = ["topic_partition", "record_offset", "record_ts", "record_key", "payload"]
 
@@ -26,13 +27,14 @@ def new_record_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
 
 
 def run_click_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None,
+                    every: str | None = None) -> StreamingQuery | None:
     """Deliver every click record once to ``out_dir/records``, also across restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, join_path(out_dir, "records"), batch_id)
 
     records = new_record_stream(spark, source_dir, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(handle), checkpoint)
+    return run(records.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def read_click_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def read_click_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_click_routing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      admin_user: str = ADMIN_USER, max_files_per_trigger: int | None = None) -> None:
+                      admin_user: str = ADMIN_USER, max_files_per_trigger: int | None = None,
+                    every: str | None = None) -> StreamingQuery | None:
     """Route clicks into ``clicks/route=filtered|erroneous`` and ``dead_letter`` per batch.
 
     Re-read records are dropped as in ``run_click_dedup``; a restart replays an
@@ -61,7 +64,7 @@ def run_click_routing(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
     records = new_record_stream(spark, source_dir, max_files_per_trigger)
     counted = records.observe("click_records_in", F.count(F.lit(1)).alias("rows"))
-    run_available(counted.writeStream.foreachBatch(handle), checkpoint)
+    return run(counted.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def read_click_routing(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -82,7 +85,8 @@ def decoded_click_stream(spark: SparkSession, source_dir: str, max_files_per_tri
 
 
 def run_sessions_no_grace(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          gap_seconds: int = 30, max_files_per_trigger: int | None = None) -> None:
+                          gap_seconds: int = 30, max_files_per_trigger: int | None = None,
+                    every: str | None = None) -> StreamingQuery | None:
     """Clicks per user session, emitted once a session closes; late clicks are dropped.
 
     The watermark trails the greatest click time by zero seconds, so a click
@@ -100,7 +104,7 @@ def run_sessions_no_grace(spark: SparkSession, source_dir: str, out_dir: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
-    run_available(sessions.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
+    return run(sessions.writeStream.outputMode("append").foreachBatch(handle), checkpoint, every)
 
 
 def read_sessions_no_grace(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -177,26 +177,18 @@ def test_cart_total_is_signed_sum_of_its_log(spark, data_root):
             assert r["cartPrice"] is None
 
 
-def test_alert_session_merging_matches_gap_sessions():
-    from shopstream.streaming.alerts import _merge_sessions
+def test_sessions_merged_batch_by_batch_equal_one_pass(spark):
+    from shopstream.operators.sessions import merge_sessions
 
     rng = random.Random(8)
-    gap = 30_000_000
-    for _ in range(50):
-        times = [rng.randrange(0, 600_000_000) for _ in range(rng.randrange(1, 40))]
-        sessions = []
-        rng.shuffle(times)
-        cut = rng.randrange(len(times) + 1)
-        for batch in (times[:cut], times[cut:]):
-            sessions, _ = _merge_sessions(sessions, batch, gap)
-        got = sorted(tuple(s) for s in sessions)
-        want = []
-        for t in sorted(times):
-            if want and t - want[-1][1] <= gap:
-                want[-1] = (want[-1][0], t, want[-1][2] + 1)
-            else:
-                want.append((t, t, 1))
-        assert got == want
+    rows = [(f"u{rng.randrange(12)}", rng.randrange(3), rng.randrange(0, 600)) for _ in range(300)]
+    clicks = spark.createDataFrame(rows, "userId string, batch int, s int").withColumn("ts", F.timestamp_seconds("s"))
+    parts = [gap_sessions(clicks.where(F.col("batch") == b), ["userId"], "ts", 30) for b in range(3)]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merge_sessions(merged.unionByName(part), ["userId"], 30, {"rows": F.sum("rows")})
+    want = gap_sessions(clicks, ["userId"], "ts", 30)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.select(merged.columns).collect()))
 
 
 def test_broadcast_only_under_both_bounds(spark):
