@@ -27,6 +27,7 @@ from shopstream.session import build_session
 from shopstream.streaming import alerts as stream_alerts
 from shopstream.streaming import carts as stream_carts
 from shopstream.streaming import clicks as stream_clicks
+from shopstream.streaming import holds as stream_holds
 from shopstream.streaming import tables as stream_tables
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -107,6 +108,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cart_totals_stream": streams.cart_totals_stream,
     "cart_order_match_stream": streams.cart_order_match_stream,
     "high_value_customers_stream": streams.high_value_customers_stream,
+    "order_fraud_hold_stream": streams.order_fraud_hold_stream,
+    "sales_facts": orders.sales_facts,
 }
 
 
@@ -121,6 +124,7 @@ STREAM_JOBS = {
     "cart_totals_stream": stream_carts.run_cart_totals,
     "cart_order_match_stream": stream_carts.run_order_matching,
     "high_value_customers_stream": stream_carts.run_high_value_customers,
+    "order_fraud_hold_stream": stream_holds.run_order_holds,
 }
 
 # Key columns of each query's output: outputs are written clustered by them.
@@ -161,6 +165,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
     parser.add_argument("--stream", action="store_true", help="run a streaming job until its input is consumed")
+    parser.add_argument("--every", help="keep a streaming job running and take in new records at this interval, such as '1 minute'")
     parser.add_argument("--checkpoint", help="checkpoint folder of a streaming job")
     parser.add_argument("--large-scale", action="store_true",
                         help="apply the settings for very large tables (see session.LARGE_SCALE_CONF)")
@@ -175,7 +180,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.stream:
         if args.query not in STREAM_JOBS or not args.checkpoint:
             parser.error("--stream needs a streaming query and --checkpoint")
-        STREAM_JOBS[args.query](spark, args.tables, args.out, args.checkpoint)
+        STREAM_JOBS[args.query](spark, args.tables, args.out, args.checkpoint, every=args.every)
+        if args.every:
+            spark.streams.awaitAnyTermination()
+        return
+    if args.query == "sales_facts":
+        orders.write_sales_facts(spark, args.tables, args.out)
         return
     if args.query == "click_routing":
         counts = clicks.write_click_routes(spark, args.tables, args.out)

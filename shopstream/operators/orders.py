@@ -132,3 +132,18 @@ def spend_sessions(summaries: DataFrame, gap_seconds: float) -> DataFrame:
     return sessions.select(
         "userID", "session_start", "session_end", F.col("rows").alias("orders"),
         F.col("_total").cast(MONEY).alias("total"), item.alias("mostExpensiveCartItem"))
+
+
+def sold_articles(orders: DataFrame, cart_events: DataFrame) -> DataFrame:
+    """Per order and article with more additions than removals up to the order: ``quantity`` and ``last_event``, its last event's time.
+
+    Articles need not be known in the catalog.
+    """
+    events = distinct_records(cart_events.select("topic_partition", "record_offset", "record_ts", "cartID", "articleID", "changeType")).select(
+        "cartID", "articleID", "record_ts", F.lit(0).alias("_kind"), signed_quantity().cast("long").alias("_qty"))
+    probes = orders.join(events.select("cartID", "articleID").distinct(), "cartID").withColumn("_kind", F.lit(1))
+    line, hour = ["cartID", "articleID"], F.floor(F.unix_micros("record_ts") / MICROS_PER_HOUR)
+    counted = bucketed_running(events.unionByName(probes, allowMissingColumns=True), line, hour, ["record_ts", "_kind"], {"quantity": F.col("_qty")})
+    dated = bucketed_running(counted, line, hour, ["record_ts", "_kind"],
+                             {"last_event": F.when(F.col("_kind") == 0, F.col("record_ts"))}, how="max")
+    return dated.where("_kind = 1 and quantity > 0").select(*orders.columns, "articleID", "quantity", "last_event")

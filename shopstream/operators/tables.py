@@ -8,9 +8,12 @@ a tombstone. Tombstones are dropped only after the latest record is chosen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.timebuckets import MICROS_PER_HOUR
+from shopstream.operators.prefix import bucketed_running
+
 
 def latest_by_key(df: DataFrame, key: str = "record_key",
                   order: list[str] | None = None) -> DataFrame:
@@ -39,3 +42,18 @@ def compact_changelog(df: DataFrame, as_of: Column, retention_seconds: int,
     # time zone's daylight-saving changes, which would move a 24 h cut-off.
     cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(retention_seconds * 1_000_000))
     return latest.where(F.col("record_ts") >= cutoff)
+
+
+def with_version_in_force(rows: DataFrame, key: str, at: str, changes: DataFrame, fields: list[Column]) -> DataFrame:
+    """``rows`` with the ``fields`` of their key's version at time ``at`` as the struct ``version``.
+
+    That is the record of ``changes`` with the same key and the greatest record_ts not after ``at`` (ties: highest
+    offset); null if there is none. Rows and changes of a key form one time line, split by hour, along which the last
+    version is carried, so a popular key is spread over many tasks.
+    """
+    marks = changes.select(F.col("record_key").alias("_key"), F.col("record_ts").alias("_at"), F.lit(0).alias("_kind"),
+                           F.struct("record_ts", "record_offset", *fields).alias("_version"))
+    asked = rows.withColumns({"_key": F.col(key), "_at": F.col(at), "_kind": F.lit(1)})
+    found = bucketed_running(marks.unionByName(asked, allowMissingColumns=True), ["_key"], F.floor(F.unix_micros("_at") / MICROS_PER_HOUR),
+                             ["_at", "_kind"], {"version": F.col("_version")}, how="max")
+    return found.where("_kind = 1").select(*rows.columns, "version")

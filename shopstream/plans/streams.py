@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.session import join_path, new_work_dir
-from shopstream.streaming import alerts, carts, clicks, tables
+from shopstream.streaming import alerts, carts, clicks, holds, tables
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -80,3 +80,10 @@ def high_value_customers_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "high_value_customers_stream")
     carts.run_high_value_customers(spark, base, out, ckpt)
     return carts.high_value_sessions(spark, out)
+
+
+def order_fraud_hold_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every order and whether to hold it, because its user tripped the click-fraud rule before."""
+    out, ckpt = _dirs(spark, "order_fraud_hold_stream")
+    holds.run_order_holds(spark, base, out, ckpt)
+    return holds.order_decisions(spark, out)
