@@ -5,8 +5,9 @@ elements around it; its costs for calling the block boilerplate or content becom
 towards the two terminals of a flow network. Neighbouring blocks, and blocks under one parent
 element, are joined by edges whose capacity falls with their distance in the document tree, so a
 block of doubtful kind follows its surroundings. The minimum cut is the cheapest labelling.
-Names of elements and classes only shift the costs: long prose in a part labelled as a sidebar stays,
-and a list of links inside an article goes.
+Names of elements and classes shift the costs. Parts plainly marked as comments, forms, footers, sidebars or
+adverts stay out whatever their length; where labels contradict each other the text decides, and a list of
+links inside an article goes.
 
 Character references are decoded, white space inside a block becomes one blank, and the content
 blocks are joined by line breaks in page order. A line break element counts as white space.
@@ -36,10 +37,13 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 BESIDES = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 
 # Elements whose text is never shown as part of a page's prose.
-HIDDEN = frozenset("script style noscript template iframe object svg math canvas audio video select textarea button "
-                   "title datalist".split())
+HIDDEN = frozenset("script style noscript template iframe object svg canvas audio video select textarea button "
+                   "title datalist annotation annotation-xml".split())
+# Of these, elements that never hold their own kind: one that meets the next before its end was not closed.
+UNNESTED = frozenset("select button".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup time tt u var wbr math merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end an open element of the same group.
 ENDS_PEER = {"p": "p", "li": "li", "tr": "tr", "dt": "dt dd", "dd": "dt dd", "option": "option"}
@@ -61,7 +65,8 @@ FADE = 0.5        # factor for each further level to the common ancestor
 BORDER = 0.25     # factor between parts that are marked differently
 
 # Log odds that a marked part adds to its blocks.
-CONTENT, MIXED, BOILERPLATE = 2.5, -2.0, -6.0
+# No text outweighs a part that is plainly marked as boilerplate.
+CONTENT, MIXED, BOILERPLATE = 2.5, -2.0, -14.0
 
 
 @dataclass(slots=True)
@@ -129,6 +134,8 @@ def read_blocks(page: str) -> list[Block]:
         if tag in HIDDEN:
             if not closing and not attributes.endswith("/"):
                 close = re.compile(rf"</{re.escape(tag)}\s*(?:>|\Z)", re.I).search(page, at)
+                if tag in UNNESTED and (not close or re.compile(rf"<{tag}\b", re.I).search(page, at, close.start())):
+                    continue  # not closed
                 at = close.end() if close else end
             continue
         if tag == "a":
@@ -156,7 +163,8 @@ def content_score(block: Block, text: str) -> float:
     """Log odds that a block is content: a linear model of its text and its surroundings."""
     words = text.count(" ") + 1
     linked = block.linked / len(text)
-    score = 0.3 + 0.12 * min(words, 60) - 5.0 * min(linked, 1.0) + block.element.mark
+    prose = block.element.tag == "p" and block.element.mark == CONTENT  # a paragraph of an article may be one link
+    score = 0.3 + 0.12 * min(words, 60) - (1.0 if prose else 5.0) * min(linked, 1.0) + block.element.mark
     if text[-1] in ".!?:;…\"'”)":
         score += 0.5
     if block.element.tag in ("h1", "h2", "h3"):

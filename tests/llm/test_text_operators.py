@@ -208,6 +208,28 @@ def test_text_and_links_outweigh_labels():
         assert html_extraction.main_text(f"<body>{menu}{page}<footer>All rights reserved.</footer></body>") == text
 
 
+@pytest.mark.parametrize("part", [
+    "<aside>{}</aside>", "<footer>{}</footer>", "<form>{}</form>", "<div class='cookie-notice'>{}</div>", "<div class='advert'>{}</div>",
+    "<section id='comments'><article class='comment'>{}</article></section>", "<div class=sidebar><div><p>{}</div></div>"])
+def test_marked_parts_stay_out_whatever_their_length(part):
+    # Made-up page.
+    article = "The first paragraph of the article says what has happened.\nThe second one explains why it matters to readers."
+    prose = " ".join(["A long and well written sentence that could stand in any article."] * 30)
+    body = "".join(f"<p>{t}</p>" for t in article.split("\n"))
+    for page in (f"<article>{body}</article>{part.format(prose)}", f"<article>{body}{part.format(prose)}</article>",
+                 f"{part.format(prose)}<main>{body}</main>"):
+        assert html_extraction.main_text(f"<body>{page}</body>") == article
+
+
+def test_formulas_links_and_unclosed_elements_keep_the_article():
+    # Made-up page.
+    page = ("<body><article><p>The area of a circle is <math><mi>π</mi><msup><mi>r</mi><mn>2</mn></msup></math> for every radius.</p>"
+            "<button>Play<p>More words follow after the button that nobody closed.</p><button>Stop</button>"
+            "<p><a href=x>Read the whole study here</a></p></article></body>")
+    text = html_extraction.main_text(page)
+    assert "πr2 for every radius." in text and "More words follow" in text and text.endswith("Read the whole study here")
+
+
 def test_quotes_are_linked_through_levels(spark):
     rows = [(1, 0, "a", "Where is it?\nI need it."), (1, 1, "b", "> Where is it?\nOver there."), (1, 2, "c", "Me too."),
             (1, 3, "a", "> > where is IT\n> Over there.\nThanks."), (1, 4, "d", "> never said\nHm."), (2, 0, "a", "> Over there.\nNo."),
