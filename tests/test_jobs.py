@@ -24,7 +24,7 @@ def test_runner_resumes_a_stream(spark, tmp_path):
     write_table(src, "user_changes", [user(2, "2", "b@x"), user(3, "1", tombstone=True)], "user_changes-0002.parquet")
     jobs.main(args)
     from shopstream.streaming.tables import current_user_table
-    assert [r["ID"] for r in current_user_table(spark, str(tmp_path / "users"), None).collect()] == ["2"]
+    assert [r["ID"] for r in current_user_table(spark, str(tmp_path / "users")).collect()] == ["2"]
 
 
 def test_replayed_batch_writes_nothing_and_outputs_are_never_replaced(spark, tmp_path):
