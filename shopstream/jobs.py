@@ -22,12 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.plans import articles, audits, carts, click_analytics, clicks, models, orders, streams, users
+from shopstream.plans import articles, audits, carts, click_analytics, clicks, erasure, models, orders, streams, users
 from shopstream.session import build_session
 from shopstream.streaming import alerts as stream_alerts
 from shopstream.streaming import carts as stream_carts
 from shopstream.streaming import clicks as stream_clicks
 from shopstream.streaming import holds as stream_holds
+from shopstream.streaming import price_alerts as stream_price_alerts
 from shopstream.streaming import tables as stream_tables
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -109,7 +110,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cart_order_match_stream": streams.cart_order_match_stream,
     "high_value_customers_stream": streams.high_value_customers_stream,
     "order_fraud_hold_stream": streams.order_fraud_hold_stream,
+    "price_drop_alerts_stream": streams.price_drop_alerts_stream,
     "sales_facts": orders.sales_facts,
+    "user_data_erasure": erasure.user_data_erasure,
 }
 
 
@@ -125,6 +128,7 @@ STREAM_JOBS = {
     "cart_order_match_stream": stream_carts.run_order_matching,
     "high_value_customers_stream": stream_carts.run_high_value_customers,
     "order_fraud_hold_stream": stream_holds.run_order_holds,
+    "price_drop_alerts_stream": stream_price_alerts.run_price_drop_alerts,
 }
 
 # Key columns of each query's output: outputs are written clustered by them.
@@ -187,6 +191,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.query == "sales_facts":
         orders.write_sales_facts(spark, args.tables, args.out)
         return
+    if args.query == "user_data_erasure":
+        erasure.write_erased_topics(spark, args.tables, args.out)
+        return
     if args.query == "click_routing":
         counts = clicks.write_click_routes(spark, args.tables, args.out)
         print(" ".join(f"{route}={n}" for route, n in counts.items()))

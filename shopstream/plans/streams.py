@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.session import join_path, new_work_dir
-from shopstream.streaming import alerts, carts, clicks, holds, tables
+from shopstream.streaming import alerts, carts, clicks, holds, price_alerts, tables
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -87,3 +87,10 @@ def order_fraud_hold_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _dirs(spark, "order_fraud_hold_stream")
     holds.run_order_holds(spark, base, out, ckpt)
     return holds.order_decisions(spark, out)
+
+
+def price_drop_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Open carts that held an article when it got cheaper, kept right by a stream over catalog, carts and orders."""
+    out, ckpt = _dirs(spark, "price_drop_alerts_stream")
+    price_alerts.run_price_drop_alerts(spark, base, out, ckpt)
+    return price_alerts.standing_alerts(spark, out)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "shopstream" / "plans" / "sql"
-TABLES = ["click_records", "cart_events", "order_events", "user_changes", "article_changes", "article_feed"]
+TABLES = ["click_records", "cart_events", "order_events", "user_changes", "article_changes", "article_feed", "app_clicks"]
 
 
 def normalise(v):
