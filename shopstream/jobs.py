@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.plans import articles, audits, carts, click_analytics, clicks, erasure, models, orders, streams, users
+from shopstream.plans import articles, audits, carts, click_analytics, clicks, erasure, models, orders, recommendations, streams, users
 from shopstream.session import build_session
 from shopstream.streaming import alerts as stream_alerts
 from shopstream.streaming import carts as stream_carts
@@ -113,6 +113,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_drop_alerts_stream": streams.price_drop_alerts_stream,
     "sales_facts": orders.sales_facts,
     "user_data_erasure": erasure.user_data_erasure,
+    "article_recommendations": recommendations.article_recommendations,
 }
 
 
@@ -143,7 +144,7 @@ KEYS: dict[str, list[str]] = {
     "user_changelog_compaction": ["record_key"], "user_history": ["ID"], "user_change_counts": ["record_key"],
     "user_activity_summary": ["ID"], "user_behavior_segments": ["userId"], "order_propensity": ["userId"],
     "cart_totals_stream": ["cartID"], "user_directory_stream": ["ID"], "article_feed_merge_stream": ["articleId"],
-    "high_value_customers_stream": ["userID"],
+    "high_value_customers_stream": ["userID"], "article_recommendations": ["userID"],
 }
 
 
