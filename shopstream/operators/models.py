@@ -18,6 +18,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.session import ensure_checkpoint_dir
+
 
 def holdout_flag(id_cols: list[str], seed: int, holdout_share: float) -> Column:
     """True for rows in the evaluation share, decided by a hash of the ids (repeatable)."""
@@ -38,9 +40,13 @@ def fit_and_score(df: DataFrame, features: list[str], label: str, id_cols: list[
     Returns the rows with ``score`` (probability of the positive class) and
     ``holdout``, plus the area under the ROC curve on the holdout share (None
     when that share holds a single class).
+
+    Scaling, training, evaluation and the returned rows each read the input,
+    so it is computed once and kept in the checkpoint folder.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     data = df.withColumn("holdout", holdout_flag(id_cols, seed, holdout_share)).withColumn(
-        "_label", F.col(label).cast("double"))
+        "_label", F.col(label).cast("double")).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -11,7 +11,7 @@ from shopstream.functions.timebuckets import utc_day
 from shopstream.operators.models import cluster, fit_and_score
 from shopstream.operators.routing import ADMIN_USER
 from shopstream.operators.sessions import gap_sessions, with_session_start
-from shopstream.plans.inputs import clicks, distinct_orders
+from shopstream.plans.inputs import clicks, decoded_clicks, distinct_orders
 from shopstream.sources.topics import distinct_records, read_table
 
 SESSION_GAP_SECONDS = 30
@@ -68,11 +68,11 @@ def user_behavior_segments(spark: SparkSession, base: str, k: int = 5,
 def session_click_features(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
                            admin_user: str = ADMIN_USER) -> DataFrame:
     """Per user session: size, pace, repetition and response features of its clicks."""
-    c = clicks(spark, base, ["clickId", "userId", "ip", "knownIp", "status", "productId", "record_ts"],
-               materialize=True).where(F.col("userId") != F.lit(admin_user))
-    tagged = with_session_start(c, ["userId"], "record_ts", gap_seconds)
+    c = decoded_clicks(spark, base, ["clickId", "userId", "ip", "knownIp", "status", "productId", "record_ts"]).where(
+        F.col("userId") != F.lit(admin_user))
+    tagged = with_session_start(c, ["userId"], "record_ts", gap_seconds, drop_copies=True)
     s = tagged.groupBy("userId", "session_start").agg(
-        F.count(F.lit(1)).alias("clicks"), F.max("record_ts").alias("session_end"),
+        F.max("session_rows").alias("clicks"), F.max("record_ts").alias("session_end"),
         F.countDistinct("clickId").alias("distinct_messages"), F.countDistinct("ip").alias("ips"),
         F.countDistinct("productId").alias("products"),
         F.avg(F.col("knownIp").cast("double")).alias("known_ip_share"),
@@ -97,9 +97,10 @@ def fraud_click_scoring(spark: SparkSession, base: str, gap_seconds: float = SES
     feats = session_click_features(spark, base, gap_seconds).withColumn(
         "rule_flag", F.col("clicks") >= min_clicks)
     features = ["clicks_per_s", "repeat_share", "log_products", "log_ips", "known_ip_share", "error_share"]
-    scored, _ = fit_and_score(feats, features, "rule_flag", ["userId", "session_start"])
-    return scored.select("userId", "session_start", "session_end", "clicks", "clicks_per_s", "repeat_share",
-                         "rule_flag", F.col("score").alias("fraud_score"), "holdout")
+    shown = ["userId", "session_start", "session_end", "clicks", "clicks_per_s", "repeat_share", "rule_flag"]
+    scored, _ = fit_and_score(feats.select(*dict.fromkeys(shown + features)), features, "rule_flag",
+                              ["userId", "session_start"])
+    return scored.select(*shown, F.col("score").alias("fraud_score"), "holdout")
 
 
 def order_propensity_frame(spark: SparkSession, base: str, horizon_days: int = 2,

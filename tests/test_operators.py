@@ -47,6 +47,24 @@ def test_gap_sessions_equal_brute_force(spark):
     assert sorted((r[0], r[1], r[2]) for r in tagged.collect()) == sorted((u, s, n) for u, s, _, n in want)
 
 
+def test_session_tags_without_copies_compute_the_input_once(spark):
+    times = [0, 10, 40, 100, 115]
+    rows = [("u", at(t), n) for n, t in enumerate(times)] * 2 + [("v", at(5), 9), (None, at(6), 10)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        computed.add(1)
+        return n
+
+    df = spark.createDataFrame(rows, "u string, ts timestamp, n int").withColumn("id", F.udf(counted, "int")("n"))
+    tagged = with_session_start(df, ["u"], "ts", 30, drop_copies=True).select("u", "id", "session_start", "session_rows")
+    first, second = at(0).replace(tzinfo=None), at(100).replace(tzinfo=None)
+    assert sorted(map(tuple, tagged.collect())) == [
+        ("u", 0, first, 3), ("u", 1, first, 3), ("u", 2, first, 3), ("u", 3, second, 2), ("u", 4, second, 2),
+        ("v", 9, at(5).replace(tzinfo=None), 1)]
+    assert computed.value <= len(rows)
+
+
 def test_exactly_one_gap_joins(spark):
     df = spark.createDataFrame([("u", at(0)), ("u", at(30)), ("u", at(60.001))], "u string, ts timestamp")
     assert sorted(r["rows"] for r in gap_sessions(df, ["u"], "ts", 30).collect()) == [1, 2]

@@ -52,6 +52,21 @@ def test_fraud_score_ranks_held_out_bursts(spark, tmp_path):
     assert wins > 0.95
 
 
+def test_model_input_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        computed.add(1)
+        return n % 10
+
+    digit = F.udf(counted, "long")
+    rows = spark.range(400).withColumn("x", digit("id")).groupBy("id").agg(F.max("x").alias("x"))
+    scored, auc = models.fit_and_score(rows.withColumn("big", F.col("x") >= 5), ["x"], "big", ["id"])
+    assert all((r["score"] > 0.5) == r["big"] for r in scored.collect())
+    assert auc == 1.0
+    assert computed.value == 400
+
+
 def test_segments_cover_users(spark, data_root):
     base = f"{data_root}/sf0.001"
     seg = models.user_behavior_segments(spark, base, k=3)
